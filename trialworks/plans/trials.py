@@ -117,3 +117,55 @@ def rejected_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
 def typed_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean trials with arrays, a numeric enrollment and calendar dates."""
     return typed_trials_from_clean(clean_trials(spark, tables_dir))
+
+
+# DuckDB SQL over the raw table ``trial_lines`` that states what the cleaning returns.
+# Each constant ends in a query; CLEAN_TRIALS_CTE is the shared WITH chain.
+CLEAN_TRIALS_CTE = r"""
+WITH file_lines AS (
+  SELECT source_file, line_no,
+         CASE WHEN suffix(v, chr(13)) THEN left(v, length(v) - 1) ELSE v END AS value
+  FROM (SELECT source_file, line_no, arg_max(value, (loaded_at, line_id)) AS v
+        FROM trial_lines GROUP BY source_file, line_no)
+),
+headers AS (SELECT source_file, value AS header FROM file_lines WHERE line_no = 0),
+flagged_lines AS (
+  SELECT l.*, EXISTS (SELECT 1 FROM headers h
+                      WHERE h.source_file = l.source_file AND h.header = l.value) AS is_header
+  FROM file_lines l
+),
+data_lines AS (SELECT source_file, line_no, value FROM flagged_lines WHERE NOT is_header),
+split_lines AS (
+  SELECT source_file, line_no, value,
+         string_split(replace(replace(value, ',', ''), '"', ''), chr(9)) AS f
+  FROM data_lines
+),
+classified AS (
+  SELECT *,
+    CASE WHEN nullif(f[1], '') IS NULL OR length(f[1]) <> 11 THEN 'bad_id'
+         WHEN len(f) < 14 THEN 'short_row'
+         WHEN nullif(f[13], '') IS NOT NULL AND length(f[13]) NOT IN (7, 10) THEN 'bad_start'
+         WHEN nullif(f[14], '') IS NOT NULL AND length(f[14]) NOT IN (7, 10) THEN 'bad_completion'
+    END AS reason
+  FROM split_lines
+),
+clean_trials AS (
+  SELECT source_file, line_no,
+    nullif(f[1], '') AS id, nullif(f[2], '') AS study_title, nullif(f[3], '') AS acronym,
+    nullif(f[4], '') AS status, nullif(f[5], '') AS conditions, nullif(f[6], '') AS interventions,
+    nullif(f[7], '') AS sponsor, nullif(f[8], '') AS collaborators, nullif(f[9], '') AS enrollment,
+    nullif(f[10], '') AS funder_type, nullif(f[11], '') AS type, nullif(f[12], '') AS study_design,
+    CASE WHEN regexp_full_match(f[13], '(000[1-9]|00[1-9][0-9]|0[1-9][0-9]{2}|[1-9][0-9]{3})-(0[1-9]|1[0-2])')
+         THEN f[13] || '-01' ELSE nullif(f[13], '') END AS start,
+    CASE WHEN regexp_full_match(f[14], '(000[1-9]|00[1-9][0-9]|0[1-9][0-9]{2}|[1-9][0-9]{3})-(0[1-9]|1[0-2])')
+         THEN f[14] || '-01' ELSE nullif(f[14], '') END AS completion
+  FROM classified WHERE reason IS NULL
+)
+"""
+
+CLEAN_TRIALS_SQL = CLEAN_TRIALS_CTE + "SELECT * FROM clean_trials"
+
+REJECTED_TRIALS_SQL = (
+    CLEAN_TRIALS_CTE
+    + "SELECT source_file, line_no, value, reason FROM classified WHERE reason IS NOT NULL"
+)

@@ -60,7 +60,11 @@ def with_header_flag(file_lines: DataFrame) -> DataFrame:
     )
 
 
+def flagged_file_lines(lines: DataFrame) -> DataFrame:
+    """``(source_file, line_no, value, is_header)`` for every distinct file line."""
+    return with_header_flag(distinct_file_lines(lines))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """``(source_file, line_no, value)`` of every distinct non-header line; blank lines included."""
-    flagged = with_header_flag(distinct_file_lines(lines))
-    return flagged.where(~F.col("is_header")).drop("is_header")
+    return flagged_file_lines(lines).where(~F.col("is_header")).drop("is_header")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from trialworks.functions.dates import export_date_of
 from trialworks.plans.trials import classify_lines
-from trialworks.sources.lines import data_lines, flagged_file_lines
+from trialworks.operators.indexing import with_row_index
+from trialworks.sources.lines import data_lines, distinct_file_lines, flagged_file_lines
 from trialworks.sources.tables import PENALTY_LINES, TRIAL_LINES, read_table
 
 
@@ -105,3 +106,10 @@ def export_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_rejected",
         F.coalesce("n_loads", F.lit(0)).cast("bigint").alias("n_loads"),
     )
+
+
+def numbered_trial_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct registry file line with its gap-free position in (file, line) order."""
+    lines = distinct_file_lines(read_table(spark, tables_dir, TRIAL_LINES))
+    numbered = with_row_index(lines, ["source_file"], "line_no")
+    return numbered.select("source_file", "line_no", "row_index", "value")

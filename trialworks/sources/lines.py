@@ -31,32 +31,30 @@ def distinct_file_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_headers(file_lines: DataFrame) -> DataFrame:
-    """``(source_file, header)``: the text at line 0 of each file."""
-    return file_lines.where(F.col("line_no") == 0).select(
-        "source_file", F.col("value").alias("header")
-    )
+def file_headers(file_lines: DataFrame, file_key: list[str] | None = None) -> DataFrame:
+    """``(*file_key, header)``: the text at line 0 of each file."""
+    file_key = file_key or ["source_file"]
+    return file_lines.where(F.col("line_no") == 0).select(*file_key, F.col("value").alias("header"))
 
 
-def with_header_flag(file_lines: DataFrame) -> DataFrame:
+def with_header_flag(file_lines: DataFrame, file_key: list[str] | None = None) -> DataFrame:
     """Adds ``is_header``: the line equals the text at line 0 of its file.
 
-    The join key is ``(source_file, value)``, so only lines that repeat a header share a
-    key with it; a hot file does not funnel into one task. The header side is one row
-    per file; adaptive execution broadcasts it when its measured size is small and
-    otherwise keeps a sort-merge join.
+    ``file_key`` names the columns that identify a file (``source_file`` by default, an
+    archive id for unpacked members). The join key is the file *and* the line text, so
+    only lines that repeat a header share a key with it; a hot file does not funnel into
+    one task. The header side is one row per file; adaptive execution broadcasts it when
+    its measured size is small and otherwise keeps a sort-merge join.
     """
-    headers = file_headers(file_lines).withColumnRenamed("source_file", "h_file")
-    joined = file_lines.join(
-        headers,
-        (file_lines["source_file"] == headers["h_file"]) & (file_lines["value"] == headers["header"]),
-        "left",
-    )
+    file_key = file_key or ["source_file"]
+    headers = file_headers(file_lines, file_key)
+    headers = headers.select(*[F.col(k).alias(f"__h_{k}") for k in file_key], "header")
+    cond = F.col("value") == F.col("header")
+    for k in file_key:
+        cond = cond & (F.col(k) == F.col(f"__h_{k}"))
+    joined = file_lines.join(headers, cond, "left")
     return joined.select(
-        file_lines["source_file"],
-        file_lines["line_no"],
-        file_lines["value"],
-        headers["header"].isNotNull().alias("is_header"),
+        *file_lines.columns, F.col("header").isNotNull().alias("is_header")
     )
 
 

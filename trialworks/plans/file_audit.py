@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialworks.functions.dates import export_date_of
-from trialworks.plans.trials import classify_lines
+from trialworks.plans.penalties import PENALTY_CTES
+from trialworks.plans.trials import TRIAL_CTES, classify_lines
 from trialworks.operators.indexing import with_row_index
 from trialworks.sources.lines import data_lines, distinct_file_lines, flagged_file_lines
 from trialworks.sources.tables import PENALTY_LINES, TRIAL_LINES, read_table
@@ -113,3 +114,46 @@ def numbered_trial_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = distinct_file_lines(read_table(spark, tables_dir, TRIAL_LINES))
     numbered = with_row_index(lines, ["source_file"], "line_no")
     return numbered.select("source_file", "line_no", "row_index", "value")
+
+
+# --- DuckDB SQL over the raw tables, stating what each audit returns ----------------------
+
+_T = "WITH " + TRIAL_CTES
+
+DUPLICATE_TRIAL_LINES_SQL = _T + """
+SELECT source_file, value, count(*) AS n_copies, min(line_no) AS first_line_no
+FROM data_lines GROUP BY source_file, value HAVING count(*) >= 2"""
+
+PENALTY_DUPLICATE_RECORDS_SQL = "WITH " + PENALTY_CTES + """
+SELECT source_file, value, count(*) AS n_copies, min(line_no) AS first_line_no
+FROM p_flagged_lines WHERE NOT is_header GROUP BY source_file, value HAVING count(*) >= 2"""
+
+LATE_LOADED_FILES_SQL = """
+SELECT source_file, loaded_at, (epoch_us(loaded_at) - epoch_us(file_modified)) / 3600000000.0 AS lag_hours,
+       (epoch_us(loaded_at) - epoch_us(file_modified)) / 3600000000.0 > 168 AS is_late
+FROM trial_lines WHERE line_no = 0"""
+
+REDELIVERED_FILES_SQL = """
+WITH loads AS (
+  SELECT source_file, count(*) AS n_loads, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+  FROM trial_lines WHERE line_no = 0 GROUP BY source_file HAVING count(*) >= 2
+),
+per_line AS (SELECT source_file, line_no, value, count(*) AS c FROM trial_lines GROUP BY ALL)
+SELECT l.source_file, l.n_loads, l.first_loaded_at, l.last_loaded_at,
+       bool_and(p.c = l.n_loads) AS identical
+FROM loads l JOIN per_line p USING (source_file)
+GROUP BY l.source_file, l.n_loads, l.first_loaded_at, l.last_loaded_at"""
+
+EXPORT_FILE_SUMMARY_SQL = _T + """
+SELECT f.source_file,
+       CAST(regexp_extract(f.source_file, 'export_date=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS export_date,
+       count(*) AS n_lines, count_if(f.is_header) AS n_header,
+       count_if(NOT f.is_header AND c.reason IS NULL) AS n_kept,
+       count_if(NOT f.is_header AND c.reason IS NOT NULL) AS n_rejected,
+       (SELECT count(*) FROM trial_lines t WHERE t.source_file = f.source_file AND t.line_no = 0) AS n_loads
+FROM flagged_lines f LEFT JOIN classified c USING (source_file, line_no)
+GROUP BY f.source_file"""
+
+NUMBERED_TRIAL_LINES_SQL = _T + """
+SELECT source_file, line_no, row_number() OVER (ORDER BY source_file, line_no) - 1 AS row_index, value
+FROM file_lines"""

@@ -73,34 +73,42 @@ def malformed_penalty_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return malformed_penalty_lines_from_lines(read_table(spark, tables_dir, PENALTY_LINES))
 
 
-def _penalty_select_list() -> str:
+def _penalty_select_list(fill: bool) -> str:
     cols = []
     for i, name in enumerate(PENALTY_COLUMNS, start=1):
         c = f"f[{i}]"
         if name == "penalty_date":
             c = f"CASE WHEN length({c}) = 8 THEN {c}[1:4] || '-' || {c}[5:6] || '-' || {c}[7:8] ELSE {c} END"
-        elif name in PENALTY_FILLED_COLUMNS:
-            c = f"CASE WHEN {c} = '' THEN 'None' ELSE {c} END"
         cols.append(f"{c} AS {name}")
     return ",\n    ".join(cols)
 
 
+def _penalty_fill_list() -> str:
+    return ",\n    ".join(
+        f"CASE WHEN {c} = '' THEN 'None' ELSE {c} END AS {c}" if c in PENALTY_FILLED_COLUMNS else c
+        for c in PENALTY_COLUMNS
+    )
+
+
 # DuckDB SQL over the raw table ``penalty_lines`` that states what the cleaning returns.
 # A comma is put before the line so that every field is matched together with the comma
-# before it; a quoted field is then unquoted and its doubled quotes undone.
-PENALTY_RECORDS_CTE = r"""
-WITH file_lines AS (
+# before it; a quoted field is then unquoted and its doubled quotes undone. PENALTY_CTES
+# (without WITH) ends in ``p_parsed`` (fields per data line), ``p_records`` (34-field
+# records, date reformatted, blanks not yet marked) and ``clean_penalties``.
+PENALTY_CTES = r"""
+p_file_lines AS (
   SELECT source_file, line_no,
          CASE WHEN suffix(v, chr(13)) THEN left(v, length(v) - 1) ELSE v END AS value
   FROM (SELECT source_file, line_no, arg_max(value, (loaded_at, line_id)) AS v
         FROM penalty_lines GROUP BY source_file, line_no)
 ),
-headers AS (SELECT source_file, value AS header FROM file_lines WHERE line_no = 0),
-data_lines AS (
-  SELECT l.* FROM file_lines l
-  WHERE NOT EXISTS (SELECT 1 FROM headers h WHERE h.source_file = l.source_file AND h.header = l.value)
+p_headers AS (SELECT source_file, value AS header FROM p_file_lines WHERE line_no = 0),
+p_flagged_lines AS (
+  SELECT l.*, EXISTS (SELECT 1 FROM p_headers h
+                      WHERE h.source_file = l.source_file AND h.header = l.value) AS is_header
+  FROM p_file_lines l
 ),
-parsed AS (
+p_parsed AS (
   SELECT source_file, line_no, value,
     CASE WHEN value = '' THEN []::VARCHAR[] ELSE list_transform(
       regexp_extract_all(',' || value, ',("(?:[^"]|"")*(?:"|$)[^,]*|[^,]*)', 1),
@@ -108,18 +116,21 @@ parsed AS (
                 THEN replace(regexp_extract(x, '^"((?:[^"]|"")*)"?((?s:.*))$', 1), '""', '"')
                      || regexp_extract(x, '^"((?:[^"]|"")*)"?((?s:.*))$', 2)
                 ELSE x END) END AS f
-  FROM data_lines
+  FROM p_flagged_lines WHERE NOT is_header
+),
+""" + "p_records AS (\n  SELECT source_file, line_no,\n    " + _penalty_select_list(fill=False) + """
+  FROM p_parsed WHERE len(f) = 34
+),
+clean_penalties AS (
+  SELECT source_file, line_no,
+    """ + _penalty_fill_list() + """
+  FROM p_records
 )
 """
 
-CLEAN_PENALTIES_SQL = (
-    PENALTY_RECORDS_CTE
-    + "SELECT source_file, line_no,\n    "
-    + _penalty_select_list()
-    + "\nFROM parsed WHERE len(f) = 34"
-)
+CLEAN_PENALTIES_SQL = "WITH " + PENALTY_CTES + "SELECT * FROM clean_penalties"
 
 MALFORMED_PENALTY_LINES_SQL = (
-    PENALTY_RECORDS_CTE
-    + "SELECT source_file, line_no, value, CAST(len(f) AS INTEGER) AS n_fields FROM parsed WHERE len(f) <> 34"
+    "WITH " + PENALTY_CTES
+    + "SELECT source_file, line_no, value, CAST(len(f) AS INTEGER) AS n_fields FROM p_parsed WHERE len(f) <> 34"
 )

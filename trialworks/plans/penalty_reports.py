@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from trialworks.functions.numbers import parse_money
 from trialworks.operators.aggregates import frequency
-from trialworks.plans.penalties import clean_penalties
-from trialworks.plans.trials import clean_trials
+from trialworks.plans.penalties import PENALTY_CTES, clean_penalties
+from trialworks.plans.trials import TRIAL_CTES, clean_trials
 from trialworks.schemas import ADJUSTED_AMOUNT, PENALTY_AMOUNT_COLUMNS
 
 
@@ -106,3 +106,55 @@ def penalty_amount_parse_errors(spark: SparkSession, tables_dir: str) -> DataFra
         ),
     )
     return stacked.where(parse_money("raw").isNull())
+
+
+# --- DuckDB SQL over the raw tables, stating what each report returns ---------------------
+
+_P = "WITH " + PENALTY_CTES + """,
+money AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(penalty_amount_adjusted_for_eliminating_multiple_counting,
+                                '\\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\\.[0-9]{1,2})?')
+         THEN CAST(replace(replace(penalty_amount_adjusted_for_eliminating_multiple_counting, '$', ''), ',', '')
+                   AS DECIMAL(38, 2)) END AS adjusted
+  FROM clean_penalties
+)
+"""
+
+PENALTY_TOTALS_BY_PARENT_SQL = _P + """
+SELECT parent_company, count(*) AS num_penalties, sum(adjusted) AS total_adjusted,
+       count_if(adjusted IS NULL) AS n_unparsed
+FROM money GROUP BY parent_company"""
+
+PENALTIES_PER_YEAR_SQL = _P + """
+SELECT penalty_year, count(*) AS num_penalties, sum(adjusted) AS total_adjusted
+FROM money GROUP BY penalty_year ORDER BY penalty_year"""
+
+PENALTY_OFFENSE_GROUPS_SQL = _P + """
+SELECT offense_group, primary_offense, count(*) AS num_penalties, sum(adjusted) AS total_adjusted,
+       count(DISTINCT parent_company) AS num_parents
+FROM money GROUP BY offense_group, primary_offense"""
+
+PENALTY_ROLLUP_PARENT_YEAR_SQL = _P + """
+SELECT CASE grouping(parent_company, penalty_year) WHEN 0 THEN 'parent_year' WHEN 1 THEN 'parent'
+            ELSE 'total' END AS level,
+       parent_company, penalty_year, count(*) AS num_penalties, sum(adjusted) AS total_adjusted
+FROM money GROUP BY ROLLUP (parent_company, penalty_year)"""
+
+PHARMA_SPONSOR_PENALTY_EXPOSURE_SQL = (
+    "WITH " + TRIAL_CTES + ",\n" + _P[len("WITH "):] + """
+SELECT t.sponsor, t.num_trials, p.num_penalties, p.total_adjusted
+FROM (SELECT sponsor, count(*) AS num_trials FROM clean_trials WHERE sponsor IS NOT NULL GROUP BY sponsor) t
+JOIN (SELECT parent_company, count(*) AS num_penalties, sum(adjusted) AS total_adjusted
+      FROM money GROUP BY parent_company) p ON p.parent_company = t.sponsor"""
+)
+
+PENALTY_AMOUNT_PARSE_ERRORS_SQL = "WITH " + PENALTY_CTES + """
+SELECT source_file, line_no, column_name, raw FROM (
+  SELECT source_file, line_no, 'penalty_amount' AS column_name, penalty_amount AS raw FROM clean_penalties
+  UNION ALL
+  SELECT source_file, line_no, 'subtraction_from_penalty', subtraction_from_penalty FROM clean_penalties
+  UNION ALL
+  SELECT source_file, line_no, 'penalty_amount_adjusted_for_eliminating_multiple_counting',
+         penalty_amount_adjusted_for_eliminating_multiple_counting FROM clean_penalties)
+WHERE NOT regexp_full_match(raw, '\\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\\.[0-9]{1,2})?')"""

@@ -17,8 +17,8 @@ from trialworks.functions.text import blank_to_null, fill_blank
 from trialworks.operators.aggregates import all_rows, any_row
 from trialworks.operators.quality import blank_profile, counts_as_rows, domain_violations
 from trialworks.operators.relational import union_all
-from trialworks.plans.penalties import parse_penalty_lines, penalty_records
-from trialworks.plans.trials import classify_lines, clean_trials
+from trialworks.plans.penalties import PENALTY_CTES, parse_penalty_lines, penalty_records
+from trialworks.plans.trials import TRIAL_CTES, classify_lines, clean_trials
 from trialworks.schemas import (
     BLANK_MARKER,
     PENALTY_COLUMNS,
@@ -239,3 +239,112 @@ def penalty_stage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     }
     loaded = raw.agg(F.count(F.lit(1)).alias("n")).select(F.lit("loaded").alias("stage"), "n")
     return union_all(loaded, counts_as_rows(lines, counts, ["stage"]))
+
+
+# --- DuckDB SQL over the raw tables, stating what each check returns ----------------------
+
+_T = "WITH " + TRIAL_CTES
+_P = "WITH " + PENALTY_CTES
+
+TRIAL_ROWS_WITH_BLANKS_SQL = _T + """
+SELECT source_file, line_no, n_blank FROM (
+  SELECT source_file, line_no, CAST(len(list_filter(f[1:14], lambda x: x = '')) AS INTEGER) AS n_blank
+  FROM split_lines)
+WHERE n_blank > 0"""
+
+INVALID_TRIAL_IDS_SQL = _T + """
+SELECT source_file, line_no, nullif(f[1], '') AS id FROM split_lines
+WHERE nullif(f[1], '') IS NULL OR length(f[1]) <> 11"""
+
+STATUS_DOMAIN_VIOLATIONS_SQL = _T + """
+SELECT source_file, line_no, status FROM clean_trials
+WHERE status IS NULL OR status NOT IN (""" + ", ".join(f"'{s}'" for s in TRIAL_STATUSES) + ")"
+
+TYPE_DOMAIN_VIOLATIONS_SQL = _T + """
+SELECT source_file, line_no, type FROM clean_trials
+WHERE type IS NOT NULL AND type NOT IN (""" + ", ".join(f"'{s}'" for s in TRIAL_TYPES) + ")"
+
+TRIAL_DATE_SHAPES_SQL = _T + """,
+passing AS (SELECT nullif(f[13], '') AS s, nullif(f[14], '') AS c FROM split_lines
+            WHERE length(f[1]) = 11 AND len(f) >= 14),
+shapes AS (
+  SELECT 'start' AS column_name,
+         CASE WHEN s IS NULL THEN 'null' WHEN length(s) = 7 THEN 'month' WHEN length(s) = 10 THEN 'day' ELSE 'other' END AS shape
+  FROM passing
+  UNION ALL
+  SELECT 'completion',
+         CASE WHEN c IS NULL THEN 'null' WHEN length(c) = 7 THEN 'month' WHEN length(c) = 10 THEN 'day' ELSE 'other' END
+  FROM passing
+),
+classes AS (SELECT * FROM (VALUES ('start'), ('completion')) a(column_name),
+                          (VALUES ('null'), ('month'), ('day'), ('other')) b(shape))
+SELECT k.column_name, k.shape, count(s.shape) AS n
+FROM classes k LEFT JOIN shapes s ON s.column_name = k.column_name AND s.shape = k.shape
+GROUP BY k.column_name, k.shape"""
+
+TRIAL_DATE_FORMAT_CHECK_SQL = _T + """
+SELECT 'start' AS column_name,
+       count_if(length(start) = 10 AND substr(start, 5, 1) = '-' AND substr(start, 8, 1) = '-') AS n_day_shaped,
+       count_if(start IS NOT NULL AND NOT (length(start) = 10 OR (length(start) = 7 AND substr(start, 5, 1) = '-'))) AS n_invalid,
+       count_if(start IS NULL) AS n_null
+FROM clean_trials
+UNION ALL
+SELECT 'completion',
+       count_if(length(completion) = 10 AND substr(completion, 5, 1) = '-' AND substr(completion, 8, 1) = '-'),
+       count_if(completion IS NOT NULL AND NOT (length(completion) = 10 OR (length(completion) = 7 AND substr(completion, 5, 1) = '-'))),
+       count_if(completion IS NULL)
+FROM clean_trials"""
+
+STRAY_HEADER_ROWS_SQL = _T + """
+SELECT source_file, line_no FROM flagged_lines WHERE is_header AND line_no > 0"""
+
+DUPLICATE_STUDY_ID_ROWS_SQL = _T + """
+SELECT id, source_file, line_no, n_rows FROM (
+  SELECT id, source_file, line_no, count(*) OVER (PARTITION BY id) AS n_rows
+  FROM clean_trials WHERE id IS NOT NULL)
+WHERE n_rows >= 2"""
+
+TRIAL_QUALITY_FLAGS_SQL = _T + """
+SELECT coalesce(bool_and(coalesce(length(nullif(f[1], '')) = 11, false)), true) AS all_ids_valid,
+       (SELECT coalesce(bool_or(id = '' OR study_title = '' OR acronym = '' OR status = ''
+               OR conditions = '' OR interventions = '' OR sponsor = '' OR collaborators = ''
+               OR enrollment = '' OR funder_type = '' OR type = '' OR study_design = ''
+               OR start = '' OR completion = ''), false) FROM clean_trials) AS any_blank_after_clean,
+       count(*) AS n_data_lines
+FROM split_lines"""
+
+TRIAL_STAGE_RECONCILIATION_SQL = _T + """
+SELECT 'loaded' AS stage, (SELECT count(*) FROM trial_lines) AS n
+UNION ALL SELECT 'distinct_lines', (SELECT count(*) FROM flagged_lines)
+UNION ALL SELECT 'header', (SELECT count(*) FROM flagged_lines WHERE is_header)
+UNION ALL SELECT 'data', (SELECT count(*) FROM flagged_lines WHERE NOT is_header)
+UNION ALL SELECT 'kept', (SELECT count(*) FROM classified WHERE reason IS NULL)
+UNION ALL SELECT 'bad_id', (SELECT count(*) FROM classified WHERE reason = 'bad_id')
+UNION ALL SELECT 'short_row', (SELECT count(*) FROM classified WHERE reason = 'short_row')
+UNION ALL SELECT 'bad_start', (SELECT count(*) FROM classified WHERE reason = 'bad_start')
+UNION ALL SELECT 'bad_completion', (SELECT count(*) FROM classified WHERE reason = 'bad_completion')"""
+
+PENALTY_BLANK_PROFILE_SQL = _P + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count_if({c} = '') AS n_blank FROM p_records" for c in PENALTY_COLUMNS
+)
+
+PENALTY_FILL_AUDIT_SQL = _P + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, (SELECT count_if({c} = '') FROM p_records) AS n_before, "
+    f"(SELECT count_if({c} = '') FROM clean_penalties) AS n_after, "
+    f"(SELECT count_if({c} = 'None') FROM clean_penalties) AS n_none_after"
+    for c in PENALTY_FILLED_COLUMNS
+)
+
+PENALTY_DATE_SHAPES_SQL = _P + """,
+raw_dates AS (SELECT f[7] AS d FROM p_parsed WHERE len(f) = 34)
+SELECT 'blank' AS shape, count_if(d = '') AS n FROM raw_dates
+UNION ALL SELECT 'eight', count_if(length(d) = 8) FROM raw_dates
+UNION ALL SELECT 'eight_digits', count_if(length(d) = 8 AND regexp_full_match(d, '[0-9]{8}')) FROM raw_dates
+UNION ALL SELECT 'other', count_if(d <> '' AND length(d) <> 8) FROM raw_dates"""
+
+PENALTY_STAGE_RECONCILIATION_SQL = _P + """
+SELECT 'loaded' AS stage, (SELECT count(*) FROM penalty_lines) AS n
+UNION ALL SELECT 'distinct_lines', (SELECT count(*) FROM p_flagged_lines)
+UNION ALL SELECT 'header', (SELECT count(*) FROM p_flagged_lines WHERE is_header)
+UNION ALL SELECT 'parsed', (SELECT count(*) FROM p_parsed WHERE len(f) = 34)
+UNION ALL SELECT 'malformed', (SELECT count(*) FROM p_parsed WHERE len(f) <> 34)"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialworks.functions.dates import export_date_of
-from trialworks.plans.trials import clean_trials
+from trialworks.plans.trials import TRIAL_CTES, clean_trials
 from trialworks.schemas import TRIAL_COLUMNS
 
 _ROW = TRIAL_COLUMNS[1:] + ["export_date", "source_file", "line_no"]
@@ -71,3 +71,34 @@ def trial_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return paired.where(
         F.col("from_export_date").isNotNull() & ~F.col("old_status").eqNullSafe(F.col("new_status"))
     )
+
+
+# --- DuckDB SQL over the raw tables, stating what each query returns ----------------------
+
+_VERSIONS = "WITH " + TRIAL_CTES + """,
+dated AS (
+  SELECT *, CAST(regexp_extract(source_file, 'export_date=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS export_date
+  FROM clean_trials
+)
+"""
+
+CURRENT_TRIALS_SQL = _VERSIONS + """
+SELECT id, study_title, acronym, status, conditions, interventions, sponsor, collaborators, enrollment,
+       funder_type, type, study_design, start, completion, export_date, source_file, line_no
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY export_date DESC, source_file DESC, line_no DESC) AS rn
+      FROM dated WHERE id IS NOT NULL)
+WHERE rn = 1"""
+
+TRIAL_STATUS_CHANGES_SQL = _VERSIONS + """,
+versions AS (
+  SELECT id, export_date, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, export_date ORDER BY source_file DESC, line_no DESC) AS rn
+    FROM dated WHERE id IS NOT NULL)
+  WHERE rn = 1
+),
+paired AS (
+  SELECT id, lag(export_date) OVER w AS from_export_date, export_date AS to_export_date,
+         lag(status) OVER w AS old_status, status AS new_status
+  FROM versions WINDOW w AS (PARTITION BY id ORDER BY export_date)
+)
+SELECT * FROM paired WHERE from_export_date IS NOT NULL AND old_status IS DISTINCT FROM new_status"""

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from trialworks.functions.text import split_list, strip_chars, year_month
 from trialworks.operators.aggregates import distinct_count, frequency, top_k
 from trialworks.operators.views import create_result_view
-from trialworks.plans.penalties import clean_penalties
-from trialworks.plans.trials import clean_trials, typed_trials
+from trialworks.plans.penalties import PENALTY_CTES, clean_penalties
+from trialworks.plans.trials import TRIAL_CTES, clean_trials, typed_trials
 
 
 # --- the registry questions -------------------------------------------------------------
@@ -312,3 +312,159 @@ def study_duration_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("days").alias("min_days"),
         F.max("days").alias("max_days"),
     )
+
+
+# --- DuckDB SQL over the raw tables, stating what each report returns ---------------------
+
+_T = "WITH " + TRIAL_CTES
+_TP = "WITH " + TRIAL_CTES + ",\n" + PENALTY_CTES
+
+STUDY_COUNT_SQL = _T + "SELECT count(DISTINCT id) AS num_studies FROM clean_trials"
+
+STUDY_TYPE_FREQUENCY_SQL = _T + """
+SELECT type, count(*) AS frequency FROM clean_trials WHERE type IS NOT NULL
+GROUP BY type ORDER BY frequency DESC, type"""
+
+_CONDITION_COUNTS = """
+condition_counts AS (
+  SELECT condition, count(*) AS frequency
+  FROM (SELECT unnest(string_split(conditions, '|')) AS condition
+        FROM clean_trials WHERE conditions IS NOT NULL)
+  GROUP BY condition
+)"""
+
+TOP_CONDITIONS_SQL = _T + "," + _CONDITION_COUNTS + """
+SELECT condition, frequency FROM condition_counts ORDER BY frequency DESC, condition LIMIT 5"""
+
+PHARMA_PARENT_COMPANIES_SQL = (
+    "WITH " + PENALTY_CTES + "SELECT DISTINCT parent_company FROM clean_penalties"
+)
+
+NON_PHARMA_SPONSOR_COUNTS_SQL = _TP + """
+SELECT sponsor, count(*) AS num_clinical_trials FROM clean_trials
+WHERE sponsor IS NOT NULL
+  AND sponsor NOT IN (SELECT parent_company FROM clean_penalties WHERE parent_company IS NOT NULL)
+GROUP BY sponsor"""
+
+TOP_NON_PHARMA_SPONSORS_SQL = (
+    NON_PHARMA_SPONSOR_COUNTS_SQL + "\nORDER BY num_clinical_trials DESC, sponsor LIMIT 10"
+)
+
+TOP_NON_PHARMA_SPONSORS_NORMALIZED_SQL = _TP + """
+SELECT sponsor, count(*) AS num_clinical_trials FROM clean_trials
+WHERE sponsor IS NOT NULL
+  AND sponsor NOT IN (SELECT replace(replace(parent_company, ',', ''), '"', '') FROM clean_penalties
+                      WHERE parent_company IS NOT NULL)
+GROUP BY sponsor ORDER BY num_clinical_trials DESC, sponsor LIMIT 10"""
+
+PARENTS_UNMATCHED_BY_COMMA_SQL = _TP + """,
+sponsor_counts AS (
+  SELECT sponsor, count(*) AS num_clinical_trials FROM clean_trials
+  WHERE sponsor IS NOT NULL GROUP BY sponsor
+)
+SELECT p.parent_company, s.sponsor, s.num_clinical_trials
+FROM (SELECT DISTINCT parent_company FROM clean_penalties) p
+JOIN sponsor_counts s ON s.sponsor = replace(replace(p.parent_company, ',', ''), '"', '')
+WHERE p.parent_company NOT IN (SELECT sponsor FROM sponsor_counts)"""
+
+COMPLETIONS_PER_MONTH_SQL = _T + """
+SELECT substr(completion, 1, 7) AS month, count(*) AS num_completed_studies
+FROM clean_trials WHERE starts_with(completion, '2023-')
+GROUP BY month ORDER BY month"""
+
+COMPLETED_STATUS_PER_MONTH_SQL = _T + """
+SELECT substr(completion, 1, 7) AS month, count(*) AS num_completed_studies
+FROM clean_trials WHERE starts_with(completion, '2023-') AND status = 'COMPLETED'
+GROUP BY month ORDER BY month"""
+
+COMPLETIONS_PER_MONTH_BY_TYPE_SQL = _T + """
+SELECT substr(completion, 1, 7) AS month, type, count(*) AS n
+FROM clean_trials WHERE starts_with(completion, '2023-') GROUP BY month, type"""
+
+COMPLETIONS_BY_MONTH_ALL_YEARS_SQL = _T + """
+SELECT substr(completion, 1, 7) AS month, count(*) AS n
+FROM clean_trials WHERE completion IS NOT NULL GROUP BY month ORDER BY month"""
+
+CONDITION_ITEMS_SQL = _T + """
+SELECT source_file, line_no, CAST(i - 1 AS INTEGER) AS position, l[i] AS condition
+FROM (SELECT source_file, line_no, string_split(conditions, '|') AS l
+      FROM clean_trials WHERE conditions IS NOT NULL),
+     LATERAL (SELECT unnest(range(1, len(l) + 1)) AS i)"""
+
+CONDITIONS_BY_START_YEAR_SQL = _T + """
+SELECT condition, start_year, count(*) AS n
+FROM (SELECT unnest(string_split(conditions, '|')) AS condition, substr(start, 1, 4) AS start_year
+      FROM clean_trials WHERE conditions IS NOT NULL)
+GROUP BY condition, start_year"""
+
+SPONSOR_TRIAL_COUNTS_SQL = _T + """
+SELECT sponsor, count(*) AS num_trials, count(DISTINCT id) AS num_studies
+FROM clean_trials WHERE sponsor IS NOT NULL GROUP BY sponsor"""
+
+STATUS_FREQUENCY_SQL = _T + """
+SELECT status, count(*) AS frequency FROM clean_trials GROUP BY status
+ORDER BY frequency DESC, status ASC NULLS LAST"""
+
+FUNDER_TYPE_FREQUENCY_SQL = _T + """
+SELECT funder_type, count(*) AS frequency FROM clean_trials GROUP BY funder_type"""
+
+STATUS_BY_FUNDER_TYPE_SQL = _T + """
+SELECT funder_type, status, count(*) AS n FROM clean_trials GROUP BY funder_type, status"""
+
+SPONSOR_COMPLETION_RATES_SQL = _T + """
+SELECT sponsor, count(*) AS num_trials,
+       count_if(status = 'COMPLETED') AS n_completed,
+       count_if(status = 'TERMINATED') AS n_terminated,
+       count_if(status = 'WITHDRAWN') AS n_withdrawn,
+       count_if(status = 'COMPLETED') / count(*) AS completion_rate
+FROM clean_trials WHERE sponsor IS NOT NULL GROUP BY sponsor"""
+
+TOP_COLLABORATORS_SQL = _T + """
+SELECT collaborator, count(*) AS frequency
+FROM (SELECT unnest(string_split(collaborators, '|')) AS collaborator
+      FROM clean_trials WHERE collaborators IS NOT NULL)
+WHERE collaborator <> ''
+GROUP BY collaborator ORDER BY frequency DESC, collaborator LIMIT 10"""
+
+INTERVENTION_TYPE_FREQUENCY_SQL = _T + """
+SELECT intervention_type, count(*) AS n_items,
+       count(DISTINCT (source_file, line_no)) AS n_trials
+FROM (SELECT source_file, line_no,
+             CASE WHEN strpos(item, ':') > 0 THEN split_part(item, ':', 1) END AS intervention_type
+      FROM (SELECT source_file, line_no, unnest(string_split(interventions, '|')) AS item
+            FROM clean_trials WHERE interventions IS NOT NULL)
+      WHERE item <> '')
+GROUP BY intervention_type"""
+
+DESIGN_ATTRIBUTE_FREQUENCY_SQL = _T + """
+SELECT trim(split_part(item, ':', 1), ' ') AS attribute,
+       trim(substr(item, strpos(item, ':') + 1), ' ') AS value, count(*) AS n
+FROM (SELECT unnest(string_split(study_design, '|')) AS item
+      FROM clean_trials WHERE study_design IS NOT NULL)
+WHERE strpos(item, ':') > 0
+GROUP BY attribute, value"""
+
+_TYPED = """,
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(enrollment, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+         THEN CAST(enrollment AS DOUBLE) END AS enrollment_value,
+    CASE WHEN regexp_full_match(start, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND start NOT LIKE '0000%'
+         THEN CAST(try_strptime(start, '%Y-%m-%d') AS DATE) END AS start_date,
+    CASE WHEN regexp_full_match(completion, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND completion NOT LIKE '0000%'
+         THEN CAST(try_strptime(completion, '%Y-%m-%d') AS DATE) END AS completion_date
+  FROM clean_trials
+)"""
+
+ENROLLMENT_BY_SPONSOR_SQL = _T + _TYPED + """
+SELECT sponsor, count(*) AS num_trials, count(enrollment_value) AS n_enrollment,
+       sum(enrollment_value) AS total_enrollment, avg(enrollment_value) AS avg_enrollment
+FROM typed WHERE sponsor IS NOT NULL GROUP BY sponsor"""
+
+STUDY_DURATION_BY_TYPE_SQL = _T + _TYPED + """
+SELECT type, count(*) AS n, avg(days) AS mean_days,
+       CAST(quantile_cont(days, 0.5) AS DOUBLE) AS median_days,
+       CAST(min(days) AS INTEGER) AS min_days, CAST(max(days) AS INTEGER) AS max_days
+FROM (SELECT type, CAST(completion_date - start_date AS BIGINT) AS days FROM typed
+      WHERE start_date IS NOT NULL AND completion_date IS NOT NULL)
+GROUP BY type"""

@@ -120,9 +120,10 @@ def typed_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # DuckDB SQL over the raw table ``trial_lines`` that states what the cleaning returns.
-# Each constant ends in a query; CLEAN_TRIALS_CTE is the shared WITH chain.
-CLEAN_TRIALS_CTE = r"""
-WITH file_lines AS (
+# TRIAL_CTES is the shared chain of common table expressions (without WITH), ending in
+# ``classified`` (every data line with its reject reason) and ``clean_trials``.
+TRIAL_CTES = r"""
+file_lines AS (
   SELECT source_file, line_no,
          CASE WHEN suffix(v, chr(13)) THEN left(v, length(v) - 1) ELSE v END AS value
   FROM (SELECT source_file, line_no, arg_max(value, (loaded_at, line_id)) AS v
@@ -163,6 +164,8 @@ clean_trials AS (
 )
 """
 
+CLEAN_TRIALS_CTE = "WITH " + TRIAL_CTES
+
 CLEAN_TRIALS_SQL = CLEAN_TRIALS_CTE + "SELECT * FROM clean_trials"
 
 REJECTED_TRIALS_SQL = (

@@ -22,11 +22,23 @@ from trialworks.sources.tables import PENALTY_LINES, read_table
 _KEY = ["source_file", "line_no"]
 
 
+def parse_data_lines(data: DataFrame) -> DataFrame:
+    """Adds ``fields`` and ``n_fields`` to ``(source_file, line_no, value)`` penalty data lines."""
+    return data.select(*_KEY, "value", csv_fields("value").alias("fields")).withColumn(
+        "n_fields", F.size("fields")
+    )
+
+
 def parse_penalty_lines(lines: DataFrame) -> DataFrame:
     """``(source_file, line_no, value, fields, n_fields)`` for every distinct penalty data line."""
-    return data_lines(lines).select(
-        *_KEY, "value", csv_fields("value").alias("fields")
-    ).withColumn("n_fields", F.size("fields"))
+    return parse_data_lines(data_lines(lines))
+
+
+def malformed_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed lines without exactly 34 fields, with the number of fields read."""
+    return parsed.where(F.col("n_fields") != PENALTY_WIDTH).select(
+        *_KEY, "value", F.col("n_fields").cast("int").alias("n_fields")
+    )
 
 
 def penalty_records(parsed: DataFrame) -> DataFrame:
@@ -57,10 +69,7 @@ def clean_penalties_from_lines(lines: DataFrame) -> DataFrame:
 
 def malformed_penalty_lines_from_lines(lines: DataFrame) -> DataFrame:
     """Penalty data lines that do not read as exactly 34 fields, with the count read."""
-    parsed = parse_penalty_lines(lines)
-    return parsed.where(F.col("n_fields") != PENALTY_WIDTH).select(
-        *_KEY, "value", F.col("n_fields").cast("int").alias("n_fields")
-    )
+    return malformed_rows(parse_penalty_lines(lines))
 
 
 def clean_penalties(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,6 +55,18 @@ def field_at(fields: ColumnLike, i: int) -> Column:
     return F.get(_col(fields), i)
 
 
+def evaluate_once(df, expr: Column, name: str):
+    """Adds ``expr`` as column ``name``, computed exactly once per row.
+
+    Catalyst substitutes an aliased expression into every consumer: a filter on values
+    derived from it is pushed below the projection and recomputes it for each reference
+    (a split line referenced for four rules and fourteen fields is split many times).
+    A one-element ``inline`` is a Generate node, which the optimizer does not inline
+    through, so the expression runs once and later steps read its output column.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def year_month(c: ColumnLike) -> Column:
     """The first seven characters of a date text, e.g. '2023-05'."""
     return F.substring(_col(c), 1, 7)

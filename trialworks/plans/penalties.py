@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trialworks.functions.csv import csv_fields
 from trialworks.functions.dates import compact_date_to_iso
-from trialworks.functions.text import fill_blank
+from trialworks.functions.text import evaluate_once, fill_blank
 from trialworks.schemas import BLANK_MARKER, PENALTY_COLUMNS, PENALTY_FILLED_COLUMNS, PENALTY_WIDTH
 from trialworks.sources.lines import data_lines
 from trialworks.sources.tables import PENALTY_LINES, read_table
@@ -24,9 +24,8 @@ _KEY = ["source_file", "line_no"]
 
 def parse_data_lines(data: DataFrame) -> DataFrame:
     """Adds ``fields`` and ``n_fields`` to ``(source_file, line_no, value)`` penalty data lines."""
-    return data.select(*_KEY, "value", csv_fields("value").alias("fields")).withColumn(
-        "n_fields", F.size("fields")
-    )
+    parsed = evaluate_once(data.select(*_KEY, "value"), csv_fields("value"), "fields")
+    return parsed.withColumn("n_fields", F.size("fields"))
 
 
 def parse_penalty_lines(lines: DataFrame) -> DataFrame:

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from trialworks.functions.dates import month_to_first_day, strict_iso_date
 from trialworks.functions.numbers import safe_double
-from trialworks.functions.text import blank_to_null, field_at, split_fields, split_list, strip_chars
+from trialworks.functions.text import (
+    blank_to_null,
+    evaluate_once,
+    field_at,
+    split_fields,
+    split_list,
+    strip_chars,
+)
 from trialworks.schemas import TRIAL_COLUMNS, TRIAL_ID_LENGTH, TRIAL_WIDTH
 from trialworks.sources.lines import data_lines
 from trialworks.sources.tables import TRIAL_LINES, read_table
@@ -56,9 +63,8 @@ def reject_reason(fields: Column | str) -> Column:
 def classify_lines(lines: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Adds ``fields`` and ``reason`` to ``(key..., value)`` registry data lines."""
     key = key or _KEY
-    return lines.select(
-        *key, "value", trial_fields("value").alias("fields")
-    ).withColumn("reason", reject_reason("fields"))
+    split = evaluate_once(lines.select(*key, "value"), trial_fields("value"), "fields")
+    return split.withColumn("reason", reject_reason("fields"))
 
 
 def clean_rows(classified: DataFrame, key: list[str] | None = None) -> DataFrame:

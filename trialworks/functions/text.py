@@ -55,6 +55,16 @@ def field_at(fields: ColumnLike, i: int) -> Column:
     return F.get(_col(fields), i)
 
 
+def name_fields(fields: ColumnLike, names: list[str]) -> list[Column]:
+    """Positional fields of an array as named columns (NULL past the end of a short row)."""
+    return [field_at(fields, i).alias(name) for i, name in enumerate(names)]
+
+
+def explode_list(c: ColumnLike, sep: str = "|", name: str = "item") -> Column:
+    """One row per item of a delimited list (empty items kept); a NULL list gives no row."""
+    return F.explode(split_list(c, sep)).alias(name)
+
+
 def evaluate_once(df, expr: Column, name: str):
     """Adds ``expr`` as column ``name``, computed exactly once per row.
 

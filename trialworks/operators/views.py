@@ -11,6 +11,11 @@ def create_result_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table of constants, such as a value domain, with a DDL schema."""
+    return spark.createDataFrame(rows, schema)
+
+
 def query_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     """Registers each keyword table as a temp view of that name and runs ``sql`` over them."""
     for name, df in tables.items():

@@ -112,7 +112,7 @@ def test_csv_fields_matches_python_csv(spark):
     assert got == expected
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=150, deadline=None)
 @given(st.lists(st.text(alphabet='ab ,"xé', max_size=12), min_size=1, max_size=6))
 def test_csv_fields_property(spark, fields):
     line = ",".join(fields)

@@ -105,7 +105,7 @@ def test_connected_components_match_union_find(spark):
     rng = random.Random(7)
     n = 60
     # A long chain plus random edges: labels must travel the whole chain.
-    edges = [(i, i + 1) for i in range(0, 20)] + [(rng.randrange(n), rng.randrange(n)) for _ in range(25)]
+    edges = [(i, i + 1) for i in range(0, 40)] + [(rng.randrange(n), rng.randrange(n)) for _ in range(25)]
     names = [f"n{v:03d}" for v in range(n)]
     nodes = spark.createDataFrame([(s,) for s in names], "node string")
     edge_df = spark.createDataFrame([(names[a], names[b]) for a, b in edges] + [("n000", "not-a-node")], "src string, dst string")

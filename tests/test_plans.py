@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from trialworks.plans.file_audit import late_loaded_files, numbered_trial_lines
 from trialworks.plans.penalties import clean_penalties
 from trialworks.plans.trial_reports import completions_per_month, top_non_pharma_sponsors
@@ -18,11 +20,13 @@ def test_cleaning_runs_without_python(spark, small_dir):
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_cleaning_shuffles_only_to_drop_repeated_loads(spark, small_dir):
-    plan = _plan(clean_trials(spark, small_dir))
-    # One exchange for the line de-duplication; the header side is either broadcast or
-    # joined on (file, text).
-    assert plan.count("Exchange hashpartitioning(source_file") <= 3
+def test_cleaning_never_shuffles_on_line_text(spark, small_dir):
+    # Lines are shuffled once, by (file, line number), to drop repeated loads; header
+    # recognition broadcasts the few header texts instead of shuffling every line by text.
+    for df in (clean_trials(spark, small_dir), clean_penalties(spark, small_dir)):
+        plan = _plan(df)
+        assert not re.search(r"hashpartitioning\([^)]*value", plan)
+        assert "hashpartitioning(source_file" in plan and "BroadcastHashJoin" in plan
 
 
 def test_scans_prune_columns_and_push_filters(spark, small_dir):

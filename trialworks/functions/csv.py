@@ -5,8 +5,9 @@ next quote that is not doubled (or to the end of the line), ``""`` inside it sta
 one quote and the enclosing quotes are removed; text after the closing quote is kept;
 quotes anywhere else are literal. An empty line holds no field.
 
-The record is tokenised with one ``regexp_extract_all``: every match starts at the
-line start or right after a comma (a look-behind, so nothing is consumed), and the
+The record is tokenised with one ``regexp_extract_all`` over the line with a comma put in
+front: every match consumes the comma before its field, so no match is empty and an
+unterminated quoted field that swallows the rest of the line leaves nothing behind. The
 possessive quantifiers keep the Java regex engine linear on long descriptions.
 """
 
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from trialworks.functions.text import ColumnLike, _col
 
-# One raw field: a quoted run plus any trailing text, or plain text up to the next comma.
-_RAW_FIELD = r'(?<=^|,)("(?:[^"]++|"")*+(?:"|$)[^,]*|[^,]*)'
+# A comma, then one raw field: a quoted run plus any trailing text, or plain text up to the next comma.
+_RAW_FIELD = r',("(?:[^"]++|"")*+(?:"|$)[^,]*|[^,]*)'
 
 # A raw field that starts with a quote: inner text, then whatever follows the closing quote.
 _QUOTED = r'^"((?:[^"]++|"")*+)"?([\s\S]*)$'
@@ -35,5 +36,5 @@ def _unquote(raw: Column) -> Column:
 def csv_fields(c: ColumnLike) -> Column:
     """The unquoted fields of a CSV line as ``array<string>``; '' gives an empty array."""
     c = _col(c)
-    raw = F.regexp_extract_all(c, F.lit(_RAW_FIELD), F.lit(1))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_RAW_FIELD), F.lit(1))
     return F.when(c == "", F.array().cast("array<string>")).otherwise(F.transform(raw, _unquote))

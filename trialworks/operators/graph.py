@@ -1,11 +1,14 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation: every node starts with its own id as label and, in each round,
-takes the smallest label among itself and its neighbours, until no label changes. The
-final label of a node is the smallest node id of its component. Each round is one join
-of the edges with the labels and one grouped minimum (partial aggregates, so a hub node
-is reduced in every task). Rounds are cut from the lineage with a reliable checkpoint
-in the session's checkpoint folder, so a lost executor recomputes one round, not all.
+Min-label propagation with pointer jumping: every node starts with its own id as label.
+In each round a node takes the smallest label among itself and its neighbours (one join
+of the edges with the labels and a grouped minimum, partial-aggregated so a hub node is
+reduced in every task), then jumps to the label of its label. A label is always a node
+of the same component no larger than the node itself, so jumping is safe, and it halves
+the remaining distance along a chain: long chains need about log2(length) rounds rather
+than one round per hop. Iteration stops when no label changes; the final label is the
+smallest node of the component. Every round is cut from the lineage with a reliable
+checkpoint in the session's checkpoint folder, so a lost executor repeats one round.
 """
 
 from __future__ import annotations
@@ -38,19 +41,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         offered = valid.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "component"
         )
-        updated = (
-            labels.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("component").alias("component"))
-            .checkpoint()
-        )
+        hooked = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
+        parents = hooked.select(F.col("node").alias("__p"), F.col("component").alias("__pc"))
+        jumped = hooked.join(parents, hooked["component"] == parents["__p"], "left").select(
+            "node", F.least(F.col("component"), F.coalesce(F.col("__pc"), F.col("component"))).alias("component")
+        ).checkpoint()
         changed = (
-            updated.join(labels.withColumnRenamed("component", "__old"), "node")
+            jumped.join(labels.withColumnRenamed("component", "__old"), "node")
             .where(F.col("component") != F.col("__old"))
             .limit(1)
             .count()
         )
-        labels = updated
+        labels = jumped
         if changed == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -18,6 +18,7 @@ from trialworks.operators.aggregates import frequency
 from trialworks.operators.graph import connected_components
 from trialworks.plans.penalties import clean_penalties
 from trialworks.plans.trials import clean_trials
+from trialworks.session import checkpoint_root
 
 
 def name_clusters_of(trials: DataFrame, penalties: DataFrame) -> DataFrame:
@@ -28,13 +29,16 @@ def name_clusters_of(trials: DataFrame, penalties: DataFrame) -> DataFrame:
     nodes = sponsors.unionByName(companies).unionByName(parents).where(
         F.col("node").isNotNull() & (F.col("node") != "")
     ).distinct()
-    keyed = nodes.withColumn("key", name_key("node")).where(F.col("key") != "")
+    # Cleaning and the name key run once: both the node list and the edges read this table.
+    checkpoint_root(nodes.sparkSession)
+    keyed_nodes = nodes.withColumn("key", name_key("node")).checkpoint()
+    keyed = keyed_nodes.where(F.col("key") != "")
     reps = keyed.groupBy("key").agg(F.min("node").alias("rep"))
     key_edges = keyed.join(reps, "key").select(F.col("node").alias("src"), F.col("rep").alias("dst"))
     owner_edges = penalties.select(
         F.col("company").alias("src"), F.col("parent_company").alias("dst")
     ).distinct()
-    components = connected_components(nodes, key_edges.unionByName(owner_edges))
+    components = connected_components(keyed_nodes.select("node"), key_edges.unionByName(owner_edges))
     sizes = components.groupBy(F.col("component").alias("__c")).agg(
         F.count(F.lit(1)).alias("cluster_size")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trialworks.functions.csv import csv_fields
 from trialworks.functions.dates import compact_date_to_iso
-from trialworks.functions.text import evaluate_once, fill_blank
+from trialworks.functions.text import evaluate_once, fill_blank, name_fields
 from trialworks.schemas import BLANK_MARKER, PENALTY_COLUMNS, PENALTY_FILLED_COLUMNS, PENALTY_WIDTH
 from trialworks.sources.lines import data_lines
 from trialworks.sources.tables import PENALTY_LINES, read_table
@@ -42,13 +42,10 @@ def malformed_rows(parsed: DataFrame) -> DataFrame:
 
 def penalty_records(parsed: DataFrame) -> DataFrame:
     """The 34-field records as named columns, penalty date reformatted, blanks not yet marked."""
-    cols = []
-    for i, name in enumerate(PENALTY_COLUMNS):
-        c = F.get(F.col("fields"), i)
-        if name == "penalty_date":
-            c = compact_date_to_iso(c)
-        cols.append(c.alias(name))
-    return parsed.where(F.col("n_fields") == PENALTY_WIDTH).select(*_KEY, *cols)
+    named = parsed.where(F.col("n_fields") == PENALTY_WIDTH).select(
+        *_KEY, *name_fields("fields", PENALTY_COLUMNS)
+    )
+    return named.withColumn("penalty_date", compact_date_to_iso("penalty_date"))
 
 
 def fill_optional_blanks(records: DataFrame) -> DataFrame:

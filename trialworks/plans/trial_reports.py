@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialworks.functions.text import split_list, strip_chars, year_month
+from trialworks.functions.text import explode_list, split_list, strip_chars, year_month
 from trialworks.operators.aggregates import distinct_count, frequency, top_k
 from trialworks.operators.views import create_result_view
 from trialworks.plans.penalties import PENALTY_CTES, clean_penalties
@@ -59,9 +59,7 @@ def condition_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def condition_frequency_of(trials: DataFrame) -> DataFrame:
     """Occurrences of every condition item, '' included."""
-    items = trials.where(F.col("conditions").isNotNull()).select(
-        F.explode(split_list("conditions")).alias("condition")
-    )
+    items = trials.select(explode_list("conditions", name="condition"))
     return frequency(items, "condition")
 
 
@@ -245,18 +243,18 @@ def sponsor_completion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_collaborators(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten organisations most often named as collaborators."""
     trials = clean_trials(spark, tables_dir)
-    items = trials.where(F.col("collaborators").isNotNull()).select(
-        F.explode(split_list("collaborators")).alias("collaborator")
-    ).where(F.col("collaborator") != "")
+    items = trials.select(explode_list("collaborators", name="collaborator")).where(
+        F.col("collaborator") != ""
+    )
     return top_k(frequency(items, "collaborator"), k, "frequency", "collaborator")
 
 
 def intervention_type_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intervention items and trials per intervention type (text before the first ':')."""
     trials = clean_trials(spark, tables_dir)
-    items = trials.where(F.col("interventions").isNotNull()).select(
-        "source_file", "line_no", F.explode(split_list("interventions")).alias("item")
-    ).where(F.col("item") != "")
+    items = trials.select("source_file", "line_no", explode_list("interventions")).where(
+        F.col("item") != ""
+    )
     typed = items.select(
         "source_file",
         "line_no",
@@ -274,9 +272,7 @@ def intervention_type_frequency(spark: SparkSession, tables_dir: str) -> DataFra
 def design_attribute_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Study design ``attribute: value`` pairs counted across clean trials."""
     trials = clean_trials(spark, tables_dir)
-    items = trials.where(F.col("study_design").isNotNull()).select(
-        F.explode(split_list("study_design")).alias("item")
-    ).where(F.instr("item", ":") > 0)
+    items = trials.select(explode_list("study_design")).where(F.instr("item", ":") > 0)
     pairs = items.select(
         F.trim(F.substring_index("item", ":", 1)).alias("attribute"),
         F.trim(F.expr("substring(item, instr(item, ':') + 1)")).alias("value"),

@@ -26,6 +26,7 @@ from trialworks.functions.text import (
     blank_to_null,
     evaluate_once,
     field_at,
+    name_fields,
     split_fields,
     split_list,
     strip_chars,
@@ -70,13 +71,14 @@ def classify_lines(lines: DataFrame, key: list[str] | None = None) -> DataFrame:
 def clean_rows(classified: DataFrame, key: list[str] | None = None) -> DataFrame:
     """The clean rows of classified lines: 14 named string columns, dates padded."""
     key = key or _KEY
-    cols = []
-    for i, name in enumerate(TRIAL_COLUMNS):
-        c = blank_to_null(field_at(F.col("fields"), i))
+    named = classified.where(F.col("reason").isNull()).select(*key, *name_fields("fields", TRIAL_COLUMNS))
+    cleaned = []
+    for name in TRIAL_COLUMNS:
+        c = blank_to_null(name)
         if name in ("start", "completion"):
             c = month_to_first_day(c)
-        cols.append(c.alias(name))
-    return classified.where(F.col("reason").isNull()).select(*key, *cols)
+        cleaned.append(c.alias(name))
+    return named.select(*key, *cleaned)
 
 
 def rejected_rows(classified: DataFrame, key: list[str] | None = None) -> DataFrame:

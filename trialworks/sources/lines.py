@@ -58,9 +58,43 @@ def with_header_flag(file_lines: DataFrame, file_key: list[str] | None = None) -
     )
 
 
+# Largest total size of distinct header texts that is broadcast to every task.
+HEADER_TEXTS_BROADCAST_LIMIT = 8 << 20
+
+
+def raw_headers(lines: DataFrame) -> DataFrame:
+    """``(source_file, header)`` read straight from the raw rows at line 0 (a pushed-down filter)."""
+    return (
+        lines.where(F.col("line_no") == 0)
+        .select("source_file", strip_trailing_cr("value").alias("header"))
+        .dropDuplicates(["source_file"])
+    )
+
+
 def flagged_file_lines(lines: DataFrame) -> DataFrame:
-    """``(source_file, line_no, value, is_header)`` for every distinct file line."""
-    return with_header_flag(distinct_file_lines(lines))
+    """``(source_file, line_no, value, is_header)`` for every distinct file line.
+
+    Only a line whose text equals some file's header can be a header. The distinct header
+    texts are few (one per header version, not one per file), so after checking their
+    total size they are broadcast and split the lines without a shuffle: lines matching
+    no header text are data lines; the few that match are checked against their own
+    file's header with an exact join. Beyond the size limit every line is joined with the
+    per-file headers instead (a shuffle on file and text).
+    """
+    file_lines = distinct_file_lines(lines)
+    headers = raw_headers(lines)
+    texts = headers.select(F.col("header").alias("__text")).distinct()
+    size = texts.agg(F.coalesce(F.sum(F.length("__text") + 16), F.lit(0)).alias("b")).first()["b"]
+    if size > HEADER_TEXTS_BROADCAST_LIMIT:
+        return with_header_flag(file_lines)
+    match = file_lines["value"] == F.col("__text")
+    plain = file_lines.join(F.broadcast(texts), match, "left_anti").withColumn("is_header", F.lit(False))
+    candidates = file_lines.join(F.broadcast(texts), match, "left_semi")
+    own = headers.select(F.col("source_file").alias("__h_file"), F.col("header").alias("__h"))
+    checked = candidates.join(
+        own, (candidates["source_file"] == own["__h_file"]) & (candidates["value"] == own["__h"]), "left"
+    ).select(*file_lines.columns, F.col("__h").isNotNull().alias("is_header"))
+    return plain.unionByName(checked)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ line 0 of the same file, wherever it occurs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialworks.functions.text import strip_trailing_cr
@@ -20,14 +20,18 @@ def distinct_file_lines(lines: DataFrame) -> DataFrame:
 
     Repeated loads carry the same text; should they ever differ, the latest load wins
     (greatest ``loaded_at``, then ``line_id``), so the result never depends on order.
-    The aggregate is keyed on the file *and* line number, so a file holding a large
-    share of all lines still spreads over every reducer, and the partial aggregate
-    drops the repeats before the shuffle.
+    The window is partitioned by file *and* line number: a partition holds only the
+    loads of one line, and a file holding a large share of all lines still spreads over
+    every reducer.
     """
-    return lines.groupBy("source_file", "line_no").agg(
-        strip_trailing_cr(
-            F.max_by("value", F.struct("loaded_at", "line_id"))
-        ).alias("value")
+    latest_first = Window.partitionBy("source_file", "line_no").orderBy(
+        F.col("loaded_at").desc(), F.col("line_id").desc()
+    )
+    ranked = lines.select(
+        "source_file", "line_no", "value", F.row_number().over(latest_first).alias("__load")
+    )
+    return ranked.where(F.col("__load") == 1).select(
+        "source_file", "line_no", strip_trailing_cr("value").alias("value")
     )
 
 
@@ -84,8 +88,11 @@ def flagged_file_lines(lines: DataFrame) -> DataFrame:
     file_lines = distinct_file_lines(lines)
     headers = raw_headers(lines)
     texts = headers.select(F.col("header").alias("__text")).distinct()
-    size = texts.agg(F.coalesce(F.sum(F.length("__text") + 16), F.lit(0)).alias("b")).first()["b"]
-    if size > HEADER_TEXTS_BROADCAST_LIMIT:
+    first_lines = lines.where(F.col("line_no") == 0).select(strip_trailing_cr("value").alias("h"))
+    bound = first_lines.agg(
+        (F.count_distinct("h") * (F.coalesce(F.max(F.length("h")), F.lit(0)) + 16)).alias("b")
+    ).first()["b"]
+    if bound > HEADER_TEXTS_BROADCAST_LIMIT:
         return with_header_flag(file_lines)
     match = file_lines["value"] == F.col("__text")
     plain = file_lines.join(F.broadcast(texts), match, "left_anti").withColumn("is_header", F.lit(False))

@@ -94,6 +94,18 @@ def test_clean_archived_trials(spark):
     assert sorted((r.archive_id, r.line_no) for r in clean.collect()) == [(1, i) for i in range(1, 7)]
 
 
+def test_archive_member_summary(spark, tmp_path, monkeypatch):
+    import trialworks.plans.archives as plan
+
+    monkeypatch.setattr(plan, "read_table", lambda spark, d, name: _archives(spark))
+    rows = {(r.archive_id, r.member): r for r in plan.archive_member_summary(spark, "unused").collect()}
+    assert set(rows) == {(1, "studies.tsv"), (1, "penalties.csv"), (2, "studies.tsv")}
+    studies = rows[(1, "studies.tsv")]
+    assert (studies.n_lines, studies.n_header, studies.n_kept, studies.n_rejected) == (1 + len(CASES), 1, 6, 5)
+    assert (rows[(2, "studies.tsv")].n_header, rows[(2, "studies.tsv")].n_kept) == (1, 0)
+    assert rows[(1, "penalties.csv")].n_kept == 0
+
+
 def test_archives_from_files(spark, tmp_path):
     (tmp_path / "x.zip").write_bytes(_zip({"studies.tsv": b"h\nrow\n"}))
     (tmp_path / "notes.txt").write_text("ignored")

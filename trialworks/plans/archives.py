@@ -37,3 +37,21 @@ def rejected_archived_trials_from_lines(lines: DataFrame, member: str = STUDIES_
 def clean_archived_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zip to clean trial rows: the trial cleaning over every readable studies.tsv member."""
     return clean_archived_trials_from_lines(archive_lines(read_table(spark, tables_dir, EXPORT_ARCHIVES)))
+
+
+def archive_member_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per readable archive member: lines, header lines, and (for studies.tsv) kept and rejected rows.
+
+    One pass over the unpacked lines: every line is classified, and only the rules of
+    non-header studies.tsv lines are counted, so the archives are unzipped once.
+    """
+    lines = archive_lines(read_table(spark, tables_dir, EXPORT_ARCHIVES))
+    flagged = with_header_flag(lines, file_key=["archive_id", "member"])
+    classified = classify_lines(flagged, key=["archive_id", "path", "member", "line_no", "is_header"])
+    counted = (F.col("member") == STUDIES_MEMBER) & ~F.col("is_header")
+    return classified.groupBy("archive_id", "path", "member").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("is_header")).alias("n_header"),
+        F.count_if(counted & F.col("reason").isNull()).alias("n_kept"),
+        F.count_if(counted & F.col("reason").isNotNull()).alias("n_rejected"),
+    )

@@ -157,3 +157,20 @@ GROUP BY f.source_file"""
 NUMBERED_TRIAL_LINES_SQL = _T + """
 SELECT source_file, line_no, row_number() OVER (ORDER BY source_file, line_no) - 1 AS row_index, value
 FROM file_lines"""
+
+
+def rejected_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected registry lines per export file and reason, to spot a bad delivery at a glance."""
+    rejected = classify_lines(data_lines(read_table(spark, tables_dir, TRIAL_LINES))).where(
+        F.col("reason").isNotNull()
+    )
+    return rejected.groupBy(
+        "source_file", export_date_of("source_file").alias("export_date"), "reason"
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+REJECTED_LINES_BY_FILE_SQL = _T + """
+SELECT source_file,
+       CAST(regexp_extract(source_file, 'export_date=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS export_date,
+       reason, count(*) AS n
+FROM classified WHERE reason IS NOT NULL GROUP BY ALL"""

@@ -158,3 +158,53 @@ SELECT source_file, line_no, column_name, raw FROM (
   SELECT source_file, line_no, 'penalty_amount_adjusted_for_eliminating_multiple_counting',
          penalty_amount_adjusted_for_eliminating_multiple_counting FROM clean_penalties)
 WHERE NOT regexp_full_match(raw, '\\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\\.[0-9]{1,2})?')"""
+
+
+def sponsor_penalty_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per penalised parent company and year: its penalties and adjusted total next to the
+    trials it sponsored that started that year (exact name match, as in the other reports).
+
+    Both sides are aggregated to one row per (name, year) before a full outer join on
+    name and year, so neither a hot sponsor nor a hot parent meets the join row by row.
+    """
+    trials = clean_trials(spark, tables_dir).where(F.col("sponsor").isNotNull())
+    starts = trials.groupBy(
+        F.col("sponsor").alias("t_name"), F.substring("start", 1, 4).alias("t_year")
+    ).agg(F.count(F.lit(1)).alias("trials_started"))
+    penalties = _with_adjusted(clean_penalties(spark, tables_dir))
+    per_year = penalties.groupBy(
+        F.col("parent_company").alias("p_name"), F.col("penalty_year").alias("p_year")
+    ).agg(*_penalty_totals())
+    parents = penalties.select(F.col("parent_company").alias("__parent")).distinct()
+    penalised_starts = starts.join(parents, starts["t_name"] == parents["__parent"], "left_semi")
+    joined = per_year.join(
+        penalised_starts,
+        (per_year["p_name"] == penalised_starts["t_name"]) & (per_year["p_year"] == penalised_starts["t_year"]),
+        "full",
+    )
+    return joined.select(
+        F.coalesce("p_name", "t_name").alias("parent_company"),
+        F.coalesce("p_year", "t_year").alias("year"),
+        F.coalesce("num_penalties", F.lit(0)).cast("bigint").alias("num_penalties"),
+        "total_adjusted",
+        F.coalesce("trials_started", F.lit(0)).cast("bigint").alias("trials_started"),
+    )
+
+
+SPONSOR_PENALTY_TIMELINE_SQL = (
+    "WITH " + TRIAL_CTES + ",\n" + _P[len("WITH "):] + """,
+starts AS (
+  SELECT sponsor AS name, substr(start, 1, 4) AS year, count(*) AS trials_started
+  FROM clean_trials WHERE sponsor IS NOT NULL
+    AND sponsor IN (SELECT parent_company FROM clean_penalties)
+  GROUP BY ALL
+),
+per_year AS (
+  SELECT parent_company AS name, penalty_year AS year, count(*) AS num_penalties, sum(adjusted) AS total_adjusted
+  FROM money GROUP BY ALL
+)
+SELECT coalesce(p.name, s.name) AS parent_company, coalesce(p.year, s.year) AS year,
+       coalesce(p.num_penalties, 0) AS num_penalties, p.total_adjusted,
+       coalesce(s.trials_started, 0) AS trials_started
+FROM per_year p FULL OUTER JOIN starts s ON p.name = s.name AND p.year = s.year"""
+)

@@ -87,8 +87,8 @@ def flagged_file_lines(lines: DataFrame) -> DataFrame:
     """
     file_lines = distinct_file_lines(lines)
     headers = raw_headers(lines)
-    texts = headers.select(F.col("header").alias("__text")).distinct()
     first_lines = lines.where(F.col("line_no") == 0).select(strip_trailing_cr("value").alias("h"))
+    texts = first_lines.select(F.col("h").alias("__text")).distinct()
     bound = first_lines.agg(
         (F.count_distinct("h") * (F.coalesce(F.max(F.length("h")), F.lit(0)) + 16)).alias("b")
     ).first()["b"]

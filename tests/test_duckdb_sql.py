@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals DuckDB's answer over the same raw tables."""
+"""Every query that has DuckDB SQL beside it gives the same rows as DuckDB over the same raw tables."""
 
 from __future__ import annotations
 
@@ -72,7 +72,7 @@ def duck(small_dir):
 
 
 @pytest.mark.parametrize("module,query", CASES, ids=[q for _, q in CASES])
-def test_query_equals_reference_sql(spark, duck, small_dir, module, query):
+def test_query_equals_duckdb_sql(spark, duck, small_dir, module, query):
     got = getattr(module, query)(spark, small_dir).toPandas()
     expected = duck.execute(getattr(module, f"{query.upper()}_SQL")).df()
     assert list(got.columns) == list(expected.columns)

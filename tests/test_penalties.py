@@ -19,7 +19,7 @@ def _table(spark, lines, reloads=False):
     return line_table(spark, {path: lines}, reloads=(path,) if reloads else ())
 
 
-def test_fixture_records(spark):
+def test_hand_written_records(spark):
     table = _table(spark, [PENALTY_HEADER] + [c + "," * 23 for c in PENALTY_CASES])
     rows = {r.line_no: r for r in clean_penalties_from_lines(table).collect()}
     got = [(rows[i].parent_company, rows[i].penalty_date, rows[i].secondary_offense, rows[i].description) for i in range(1, 5)]

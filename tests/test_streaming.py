@@ -72,3 +72,37 @@ def test_penalty_stream_equals_batch(spark, tmp_path):
     S.start_penalty_cleaning_stream(src, out, ckpt, available_now=True).awaitTermination()
     assert _same(S.streamed_clean_penalties(spark, out), clean_penalties_from_lines(table))
     assert _same(S.streamed_malformed_penalty_lines(spark, out), malformed_penalty_lines_from_lines(table))
+
+
+def test_stop_inside_a_batch_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    from trialworks.streaming import batch_tables
+
+    f1 = "registry/export_date=2024-04-05/studies_00000.tsv"
+    f2 = "registry/export_date=2024-05-05/studies_00000.tsv"
+    table = line_table(spark, {f1: [HEADER] + [case_line(c) for c in CASES], f2: [HEADER] + [case_line(c) for c in CASES[:5]]})
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _land(table, landing, [f1, f2])
+
+    real_mark = batch_tables.BatchTables.mark_done
+    failed = []
+
+    def fail_once(self, batch_id):
+        # Made-up failure for the test: the job dies after writing batch 1's rows.
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("stopped inside batch 1")
+        real_mark(self, batch_id)
+
+    monkeypatch.setattr(batch_tables.BatchTables, "mark_done", fail_once)
+    src = spark.readStream.schema(LINE_TABLE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    query = S.start_trial_cleaning_stream(src, out, ckpt, available_now=True)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert failed == [1]
+    # Only the completed batch is visible after the failure.
+    assert S.streamed_clean_trials(spark, out).count() == 6
+    src = spark.readStream.schema(LINE_TABLE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    S.start_trial_cleaning_stream(src, out, ckpt, available_now=True).awaitTermination()
+    assert _same(S.streamed_clean_trials(spark, out), clean_trials_from_lines(table))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from trialworks.functions.names import name_key_text
-from trialworks.plans.names import sponsor_name_clusters, sponsor_parent_resolution
+from trialworks.plans.names import sponsor_name_cluster_report, sponsor_name_clusters, sponsor_parent_resolution
 from trialworks.plans.penalties import clean_penalties
 from trialworks.plans.trials import clean_trials
 
@@ -55,3 +55,24 @@ def test_clusters_match_union_find(spark, small_dir):
     )
     got_pairs = sorted(tuple(r) for r in sponsor_parent_resolution(spark, small_dir).collect())
     assert got_pairs == want
+
+
+def test_cluster_report_sums_its_names(spark, small_dir):
+    expected, trials, pens = _expected(spark, small_dir)
+    trial_counts, penalty_counts = {}, {}
+    for r in trials:
+        if r.sponsor is not None:
+            trial_counts[r.sponsor] = trial_counts.get(r.sponsor, 0) + 1
+    for r in pens:
+        penalty_counts[r.parent_company] = penalty_counts.get(r.parent_company, 0) + 1
+    want = {}
+    for name, (cluster, _) in expected.items():
+        row = want.setdefault(cluster, [0, 0, 0, 0, 0])
+        row[0] += 1
+        row[1] += name in trial_counts
+        row[2] += name in penalty_counts
+        row[3] += trial_counts.get(name, 0)
+        row[4] += penalty_counts.get(name, 0)
+    got = {r.cluster: [r.n_names, r.n_sponsor_names, r.n_parent_names, r.num_trials, r.num_penalties]
+           for r in sponsor_name_cluster_report(spark, small_dir).collect()}
+    assert got == want

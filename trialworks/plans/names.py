@@ -71,3 +71,26 @@ def sponsor_parent_resolution(spark: SparkSession, tables_dir: str) -> DataFrame
     return sponsors.join(parents, sponsors["cluster"] == parents["__pc"]).select(
         "sponsor", "parent_company", "num_trials"
     )
+
+
+def sponsor_name_cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per name cluster: how many spellings it joins, and the trials and penalties behind them.
+
+    Counts only (no member lists), so a very large cluster stays one small row. Trials and
+    penalties are counted per name first and then summed per cluster.
+    """
+    trials = clean_trials(spark, tables_dir)
+    penalties = clean_penalties(spark, tables_dir)
+    clusters = name_clusters_of(trials, penalties)
+    trial_counts = frequency(trials.where(F.col("sponsor").isNotNull()), "sponsor", name="__t")
+    parent_counts = penalties.groupBy(F.col("parent_company").alias("__p")).agg(F.count(F.lit(1)).alias("__n"))
+    per_name = clusters.join(trial_counts, clusters["name"] == trial_counts["sponsor"], "left").join(
+        parent_counts, clusters["name"] == parent_counts["__p"], "left"
+    )
+    return per_name.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n_names"),
+        F.count("__t").alias("n_sponsor_names"),
+        F.count("__n").alias("n_parent_names"),
+        F.coalesce(F.sum("__t"), F.lit(0)).cast("bigint").alias("num_trials"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("num_penalties"),
+    )

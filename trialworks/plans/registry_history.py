@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trialworks.functions.dates import export_date_of
 from trialworks.plans.trials import TRIAL_CTES, clean_trials
+from trialworks.sources.tables import TRIAL_LINES, read_table
 from trialworks.schemas import TRIAL_COLUMNS
 
 _ROW = TRIAL_COLUMNS[1:] + ["export_date", "source_file", "line_no"]
@@ -102,3 +103,32 @@ paired AS (
   FROM versions WINDOW w AS (PARTITION BY id ORDER BY export_date)
 )
 SELECT * FROM paired WHERE from_export_date IS NOT NULL AND old_status IS DISTINCT FROM new_status"""
+
+
+def late_export_impact(spark: SparkSession, tables_dir: str, threshold_hours: float = 7 * 24) -> DataFrame:
+    """Current registry rows whose version comes from an export file first loaded late.
+
+    A file's lag is taken from its first load (line 0 rows); the per-file table is one row
+    per export file, joined to the one-row-per-id current table.
+    """
+    current = current_trials(spark, tables_dir)
+    first_loads = (
+        read_table(spark, tables_dir, TRIAL_LINES)
+        .where(F.col("line_no") == 0)
+        .groupBy(F.col("source_file").alias("__file"))
+        .agg(F.min_by(F.struct("loaded_at", "file_modified"), F.col("loaded_at")).alias("__first"))
+    )
+    lag = (F.unix_micros("__first.loaded_at") - F.unix_micros("__first.file_modified")) / F.lit(3_600_000_000.0)
+    late = first_loads.select("__file", lag.alias("lag_hours")).where(F.col("lag_hours") > F.lit(float(threshold_hours)))
+    return current.join(late, current["source_file"] == late["__file"], "inner").select(
+        "id", "status", "export_date", "source_file", "line_no", "lag_hours"
+    )
+
+
+LATE_EXPORT_IMPACT_SQL = CURRENT_TRIALS_SQL.replace(
+    "SELECT id, study_title", "SELECT c.id, c.status, c.export_date, c.source_file, c.line_no, l.lag_hours\nFROM (SELECT id, study_title", 1
+) + """) c
+JOIN (SELECT source_file AS f,
+             (epoch_us(arg_min(loaded_at, loaded_at)) - epoch_us(arg_min(file_modified, loaded_at))) / 3600000000.0 AS lag_hours
+      FROM trial_lines WHERE line_no = 0 GROUP BY source_file) l
+  ON l.f = c.source_file AND l.lag_hours > 168"""

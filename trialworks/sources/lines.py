@@ -62,8 +62,10 @@ def with_header_flag(file_lines: DataFrame, file_key: list[str] | None = None) -
     )
 
 
-# Largest total size of distinct header texts that is broadcast to every task.
-HEADER_TEXTS_BROADCAST_LIMIT = 8 << 20
+# At most this many distinct header texts, of at most this many bytes in all, are used as a
+# literal IN-set; beyond either limit header recognition joins on file and text instead.
+HEADER_TEXTS_MAX = 1000
+HEADER_TEXTS_MAX_BYTES = 1 << 20
 
 
 def raw_headers(lines: DataFrame) -> DataFrame:
@@ -75,29 +77,35 @@ def raw_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def header_texts(lines: DataFrame) -> list[str] | None:
+    """The distinct header texts (one per header version, not per file), or None when there
+    are more than the limits allow. At most ``HEADER_TEXTS_MAX + 1`` rows are fetched."""
+    first = lines.where(F.col("line_no") == 0).select(strip_trailing_cr("value").alias("h"))
+    rows = first.where(F.col("h").isNotNull()).distinct().limit(HEADER_TEXTS_MAX + 1).collect()
+    texts = [r.h for r in rows]
+    if len(texts) > HEADER_TEXTS_MAX or sum(len(t.encode("utf-8")) for t in texts) > HEADER_TEXTS_MAX_BYTES:
+        return None
+    return texts
+
+
 def flagged_file_lines(lines: DataFrame) -> DataFrame:
     """``(source_file, line_no, value, is_header)`` for every distinct file line.
 
     Only a line whose text equals some file's header can be a header. The distinct header
-    texts are few (one per header version, not one per file), so after checking their
-    total size they are broadcast and split the lines without a shuffle: lines matching
-    no header text are data lines; the few that match are checked against their own
-    file's header with an exact join. Beyond the size limit every line is joined with the
-    per-file headers instead (a shuffle on file and text).
+    texts are few (one per header version, not one per file), so when they are within the
+    limits they become a literal IN-set that splits the lines where they are, with no
+    shuffle and no broadcast: lines matching no header text are data lines, and only the
+    few that match are joined with their own file's header. Beyond the limits every line
+    is joined with the per-file headers instead (a shuffle on file and text).
     """
     file_lines = distinct_file_lines(lines)
-    headers = raw_headers(lines)
-    first_lines = lines.where(F.col("line_no") == 0).select(strip_trailing_cr("value").alias("h"))
-    texts = first_lines.select(F.col("h").alias("__text")).distinct()
-    bound = first_lines.agg(
-        (F.count_distinct("h") * (F.coalesce(F.max(F.length("h")), F.lit(0)) + 16)).alias("b")
-    ).first()["b"]
-    if bound > HEADER_TEXTS_BROADCAST_LIMIT:
+    texts = header_texts(lines)
+    if texts is None:
         return with_header_flag(file_lines)
-    match = file_lines["value"] == F.col("__text")
-    plain = file_lines.join(F.broadcast(texts), match, "left_anti").withColumn("is_header", F.lit(False))
-    candidates = file_lines.join(F.broadcast(texts), match, "left_semi")
-    own = headers.select(F.col("source_file").alias("__h_file"), F.col("header").alias("__h"))
+    maybe_header = F.coalesce(F.col("value").isin(texts), F.lit(False)) if texts else F.lit(False)
+    plain = file_lines.where(~maybe_header).withColumn("is_header", F.lit(False))
+    candidates = file_lines.where(maybe_header)
+    own = raw_headers(lines).select(F.col("source_file").alias("__h_file"), F.col("header").alias("__h"))
     checked = candidates.join(
         own, (candidates["source_file"] == own["__h_file"]) & (candidates["value"] == own["__h"]), "left"
     ).select(*file_lines.columns, F.col("__h").isNotNull().alias("is_header"))

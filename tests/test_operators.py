@@ -62,6 +62,11 @@ def test_counts_and_flags(spark):
     assert sorted(tuple(r) for r in rows.collect()) == [("low", 1), ("never", 0)]
 
 
+def test_top_k_breaks_ties_by_key(spark):
+    df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 2), ("d", 5), ("e", 1)], "k string, n long")
+    assert [tuple(r) for r in top_k(df, 3, "n", "k").collect()] == [("d", 5), ("a", 2), ("b", 2)]
+
+
 def test_quality_listings(spark):
     df = spark.createDataFrame([("a", ""), ("bb", None), ("ccc", "x")], "id string, f string")
     assert _col(rows_with_blanks(df, ["id", "f"]), "id") == ["a"]

@@ -11,7 +11,25 @@ from pyspark.sql import functions as F
 from trialworks.operators.aggregates import all_rows, any_row, frequency, top_k
 from trialworks.operators.graph import connected_components
 from trialworks.operators.indexing import with_row_index
-from trialworks.operators.quality import counts_as_rows, invalid_lengths, rows_with_blanks
+from trialworks.operators.filters import (
+    filter_contains,
+    filter_length,
+    filter_min_width,
+    filter_null,
+    filter_prefix,
+    locate_rows,
+    preview,
+    sort_rows,
+)
+from trialworks.operators.quality import (
+    counts_as_rows,
+    date_format_check,
+    date_shape_profile,
+    fill_audit,
+    invalid_lengths,
+    reconcile_counts,
+    rows_with_blanks,
+)
 from trialworks.operators.relational import (
     anti_join_null_safe,
     not_in,
@@ -117,3 +135,34 @@ def test_connected_components_match_union_find(spark):
     got = {r.node: r.component for r in connected_components(nodes, edge_df).collect()}
     expected = {names[v]: names[c] for v, c in _components(n, edges).items()}
     assert got == expected
+
+
+def test_profiles_list_every_class(spark):
+    df = spark.createDataFrame([("2020-01", None), ("2020-01-01", "x"), (None, "2020-1-01"), ("2020", "")], "s string, c string")
+    shapes = {(r.column_name, r.shape): r.n for r in date_shape_profile(df, ["s", "c"]).collect()}
+    assert len(shapes) == 8
+    assert shapes[("s", "month")] == 1 and shapes[("s", "other")] == 1 and shapes[("c", "null")] == 1
+    checks = {r.column_name: (r.n_day_shaped, r.n_invalid, r.n_null) for r in date_format_check(df, ["s", "c"]).collect()}
+    assert checks == {"s": (1, 1, 1), "c": (0, 3, 1)}
+    audit = {r.column_name: tuple(r)[1:] for r in fill_audit(df, ["c"], "None").collect()}
+    assert audit == {"c": (1, 0, 1)}
+    stages = reconcile_counts(df, {"all": F.lit(True), "no_s": F.col("s").isNull()}, loaded=df)
+    assert sorted(tuple(r) for r in stages.collect()) == [("all", 4), ("loaded", 4), ("no_s", 1)]
+
+
+def test_filters(spark):
+    df = spark.createDataFrame([("abc", ["a", "b"]), ("abcd", ["a"]), (None, None)], "v string, f array<string>")
+    assert _col(filter_length(df, "v", [3, 5]), "v") == ["abc"]
+    assert _col(filter_min_width(df, "f", 2), "v") == ["abc"]
+    assert _col(filter_null(df, "v"), "v") == [None]
+    assert _col(filter_null(df, "v", is_null=False), "v") == ["abc", "abcd"]
+    assert _col(filter_contains(df, "v", "cd"), "v") == ["abcd"]
+    assert _col(filter_prefix(df, "v", "abc"), "v") == ["abc", "abcd"]
+    assert [r.v for r in sort_rows(df.where(F.col("v").isNotNull()), F.col("v").desc()).collect()] == ["abcd", "abc"]
+    assert [r.v for r in preview(df, 1, [F.col("v").asc_nulls_last()]).collect()] == ["abc"]
+
+
+def test_locate_rows(spark):
+    df = spark.createDataFrame([("f", 0, "H"), ("f", 1, "x"), ("f", 2, "H"), ("g", 0, "H")], "file string, line long, v string")
+    found = locate_rows(df, F.col("v") == "H", ["file"], "line")
+    assert sorted((r.file, r.line, r.row_index) for r in found.collect()) == [("f", 0, 0), ("f", 2, 2), ("g", 0, 3)]

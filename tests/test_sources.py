@@ -7,7 +7,7 @@ import os
 import zipfile
 
 from trialworks.plans.archives import clean_archived_trials_from_lines
-from trialworks.sources.archives import archive_errors, archive_lines, archives_from_files
+from trialworks.sources.archives import archive_errors, archive_lines, read_zipped_lines
 from trialworks.sources.text_files import read_text_lines
 from tests.test_trials import CASES, HEADER, case_line
 
@@ -106,10 +106,10 @@ def test_archive_member_summary(spark, tmp_path, monkeypatch):
     assert rows[(1, "penalties.csv")].n_kept == 0
 
 
-def test_archives_from_files(spark, tmp_path):
+def test_read_zipped_lines_from_files(spark, tmp_path):
     (tmp_path / "x.zip").write_bytes(_zip({"studies.tsv": b"h\nrow\n"}))
     (tmp_path / "notes.txt").write_text("ignored")
-    rows = archive_lines(archives_from_files(spark, str(tmp_path))).collect()
+    rows = read_zipped_lines(spark, str(tmp_path)).collect()
     assert sorted((r.member, r.line_no, r.value) for r in rows) == [("studies.tsv", 0, "h"), ("studies.tsv", 1, "row")]
     assert rows[0].path.endswith("x.zip")
     assert os.path.exists(tmp_path / "x.zip")

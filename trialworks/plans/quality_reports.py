@@ -12,11 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialworks.functions.csv import csv_fields
-from trialworks.functions.dates import date_length_shape, is_day_shaped, is_invalid_date_text
-from trialworks.functions.text import blank_to_null, fill_blank
+from trialworks.functions.text import blank_to_null
 from trialworks.operators.aggregates import all_rows, any_row
-from trialworks.operators.quality import blank_profile, counts_as_rows, domain_violations
-from trialworks.operators.relational import union_all
+from trialworks.operators.quality import (
+    blank_profile,
+    counts_as_rows,
+    date_format_check,
+    date_shape_profile,
+    domain_violations,
+    fill_audit,
+    reconcile_counts,
+)
 from trialworks.plans.penalties import PENALTY_CTES, parse_penalty_lines, penalty_records
 from trialworks.plans.trials import TRIAL_CTES, classify_lines, clean_trials
 from trialworks.schemas import (
@@ -80,39 +86,15 @@ def trial_date_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     passing = lines.where(
         (F.length(first) == TRIAL_ID_LENGTH) & (F.size("fields") >= TRIAL_WIDTH)
     ).select(
-        date_length_shape(blank_to_null(F.get(F.col("fields"), 12))).alias("start"),
-        date_length_shape(blank_to_null(F.get(F.col("fields"), 13))).alias("completion"),
+        blank_to_null(F.get(F.col("fields"), 12)).alias("start"),
+        blank_to_null(F.get(F.col("fields"), 13)).alias("completion"),
     )
-    counts = {
-        (col, shape): F.col(col) == shape
-        for col in ("start", "completion")
-        for shape in ("null", "month", "day", "other")
-    }
-    return counts_as_rows(passing, counts, ["column_name", "shape"])
+    return date_shape_profile(passing, ["start", "completion"])
 
 
 def trial_date_format_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per clean date column: day-shaped values, invalid values and NULLs."""
-    trials = clean_trials(spark, tables_dir)
-    aggs = []
-    for c in ("start", "completion"):
-        aggs += [
-            F.count_if(is_day_shaped(c)).alias(f"{c}_day"),
-            F.count_if(is_invalid_date_text(c)).alias(f"{c}_invalid"),
-            F.count_if(F.col(c).isNull()).alias(f"{c}_null"),
-        ]
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"{c}_day").alias("n_day_shaped"),
-                F.col(f"{c}_invalid").alias("n_invalid"),
-                F.col(f"{c}_null").alias("n_null"),
-            )
-            for c in ("start", "completion")
-        ]
-    )
-    return trials.agg(*aggs).select(F.inline(rows))
+    return date_format_check(clean_trials(spark, tables_dir), ["start", "completion"])
 
 
 def stray_header_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,15 +144,14 @@ def trial_stage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     raw = read_table(spark, tables_dir, TRIAL_LINES)
     lines = classify_lines(flagged_file_lines(raw), key=["source_file", "line_no", "is_header"])
     data = ~F.col("is_header")
-    counts = {
-        ("distinct_lines",): F.lit(True),
-        ("header",): F.col("is_header"),
-        ("data",): data,
-        ("kept",): data & F.col("reason").isNull(),
-        **{(r,): data & (F.col("reason") == r) for r in TRIAL_REJECT_REASONS},
+    stages = {
+        "distinct_lines": F.lit(True),
+        "header": F.col("is_header"),
+        "data": data,
+        "kept": data & F.col("reason").isNull(),
+        **{r: data & (F.col("reason") == r) for r in TRIAL_REJECT_REASONS},
     }
-    loaded = raw.agg(F.count(F.lit(1)).alias("n")).select(F.lit("loaded").alias("stage"), "n")
-    return union_all(loaded, counts_as_rows(lines, counts, ["stage"]))
+    return reconcile_counts(lines, stages, loaded=raw)
 
 
 # --- penalty record checks ----------------------------------------------------------------
@@ -187,27 +168,7 @@ def penalty_blank_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def penalty_fill_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per marked column: blanks before, blanks after and 'None' values after marking."""
-    records = _penalty_records(spark, tables_dir)
-    aggs = []
-    for c in PENALTY_FILLED_COLUMNS:
-        filled = fill_blank(c, BLANK_MARKER)
-        aggs += [
-            F.count_if(F.col(c) == "").alias(f"{c}__b"),
-            F.count_if(filled == "").alias(f"{c}__a"),
-            F.count_if(filled == BLANK_MARKER).alias(f"{c}__n"),
-        ]
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"{c}__b").alias("n_before"),
-                F.col(f"{c}__a").alias("n_after"),
-                F.col(f"{c}__n").alias("n_none_after"),
-            )
-            for c in PENALTY_FILLED_COLUMNS
-        ]
-    )
-    return records.agg(*aggs).select(F.inline(rows))
+    return fill_audit(_penalty_records(spark, tables_dir), PENALTY_FILLED_COLUMNS, BLANK_MARKER)
 
 
 def penalty_date_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,14 +192,13 @@ def penalty_stage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     raw = read_table(spark, tables_dir, PENALTY_LINES)
     lines = flagged_file_lines(raw).select("is_header", F.size(csv_fields("value")).alias("n_fields"))
     data = ~F.col("is_header")
-    counts = {
-        ("distinct_lines",): F.lit(True),
-        ("header",): F.col("is_header"),
-        ("parsed",): data & (F.col("n_fields") == PENALTY_WIDTH),
-        ("malformed",): data & (F.col("n_fields") != PENALTY_WIDTH),
+    stages = {
+        "distinct_lines": F.lit(True),
+        "header": F.col("is_header"),
+        "parsed": data & (F.col("n_fields") == PENALTY_WIDTH),
+        "malformed": data & (F.col("n_fields") != PENALTY_WIDTH),
     }
-    loaded = raw.agg(F.count(F.lit(1)).alias("n")).select(F.lit("loaded").alias("stage"), "n")
-    return union_all(loaded, counts_as_rows(lines, counts, ["stage"]))
+    return reconcile_counts(lines, stages, loaded=raw)
 
 
 # --- DuckDB SQL over the raw tables, stating what each check returns ----------------------

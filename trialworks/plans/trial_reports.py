@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trialworks.functions.text import explode_list, split_list, strip_chars, year_month
 from trialworks.operators.aggregates import distinct_count, frequency, top_k
+from trialworks.operators.filters import filter_prefix
 from trialworks.operators.views import create_result_view
 from trialworks.plans.penalties import PENALTY_CTES, clean_penalties
 from trialworks.plans.trials import TRIAL_CTES, clean_trials, typed_trials
@@ -157,7 +158,7 @@ def completions_per_month_of(
     trials: DataFrame, year: int = 2023, status: str | None = None
 ) -> DataFrame:
     """Rows per completion month of one year (by text prefix), in month order."""
-    rows = trials.where(F.col("completion").startswith(f"{year:04d}-"))
+    rows = filter_prefix(trials, "completion", f"{year:04d}-")
     if status is not None:
         rows = rows.where(F.col("status") == status)
     counts = frequency(rows, year_month("completion").alias("month"), name="num_completed_studies")

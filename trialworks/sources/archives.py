@@ -120,3 +120,8 @@ def ingest_export_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_read_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivered archive that cannot be opened or fully decompressed."""
     return archive_errors(read_table(spark, tables_dir, EXPORT_ARCHIVES)).select("archive_id", "path")
+
+
+def read_zipped_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of every readable zip file under ``path`` (see :func:`archive_lines`)."""
+    return archive_lines(archives_from_files(spark, path))

@@ -62,3 +62,16 @@ def test_empty_and_header_only(spark):
     header_only = _table(spark, [PENALTY_HEADER])
     assert clean_penalties_from_lines(header_only).count() == 0
     assert malformed_penalty_lines_from_lines(header_only).count() == 0
+
+
+def test_every_penalty_line_reads_like_python_csv(spark, medium_dir):
+    import csv
+
+    from trialworks.functions.csv import csv_fields
+    from trialworks.sources.lines import data_lines
+    from trialworks.sources.tables import read_table
+
+    lines = data_lines(read_table(spark, medium_dir, "penalty_lines"))
+    rows = lines.select("value", csv_fields("value").alias("f")).collect()
+    assert rows
+    assert all(next(csv.reader([r.value]), []) == list(r.f) for r in rows)

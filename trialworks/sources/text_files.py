@@ -10,6 +10,7 @@ per block, a table of the size of the task count) gives each block's first line
 
 from __future__ import annotations
 
+import os
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 def _root_path(root: str) -> str:
     parsed = urlparse(root)
-    path = parsed.path if parsed.scheme else root
+    path = parsed.path if parsed.scheme else os.path.abspath(root)
     return unquote(path).rstrip("/") + "/"
 
 
@@ -50,9 +51,12 @@ def read_text_lines(spark: SparkSession, root: str, glob: str | None = None) ->
     joined = raw.join(
         offsets, (raw["__path"] == offsets["__bpath"]) & (raw["__block"] == offsets["__bblock"]), "inner"
     )
+    # Compare path parts only: the scan reports qualified URIs (scheme and authority).
     root_path = _root_path(root)
-    decoded = F.url_decode(F.col("__path"))
-    relative = F.substring(decoded, F.instr(decoded, F.lit(root_path)) + len(root_path), F.lit(1 << 30))
+    path_part = F.regexp_replace(F.url_decode(F.col("__path")), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    relative = F.when(
+        path_part.startswith(root_path), F.substring(path_part, len(root_path) + 1, 1 << 30)
+    ).otherwise(path_part)
     return joined.select(
         relative.alias("source_file"),
         (F.col("__off") + F.col("__mid") - F.col("__first")).cast("bigint").alias("line_no"),

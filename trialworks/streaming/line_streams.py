@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trialworks.functions.text import split_list, strip_trailing_cr, year_month
+from trialworks.operators.views import create_result_view
 from trialworks.plans.penalties import fill_optional_blanks, malformed_rows, parse_data_lines, penalty_records
 from trialworks.plans.trials import classify_lines, clean_rows, rejected_rows
 from trialworks.schemas import CLEAN_PENALTIES_SCHEMA, CLEAN_TRIALS_SCHEMA
@@ -204,20 +205,24 @@ def streamed_malformed_penalty_lines(spark: SparkSession, out_dir: str) -> DataF
 
 
 def streamed_completions_per_month(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The 2023 completions-per-month report over every completed batch, in month order."""
+    """The 2023 completions-per-month report over every completed batch, in month order,
+    published as the view ``stream_completions_per_month``."""
     deltas = BatchTables(spark, out_dir).read_rows(COMPLETIONS_DELTA, COMPLETIONS_DELTA_SCHEMA)
-    return (
+    report = (
         deltas.groupBy("month")
         .agg(F.sum("n").cast("bigint").alias("num_completed_studies"))
         .orderBy("month")
     )
+    return create_result_view(report, "stream_completions_per_month")
 
 
 def streamed_condition_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Running counts of every condition item over every completed batch."""
+    """Running counts of every condition item over every completed batch, published as the
+    view ``stream_condition_counts``."""
     deltas = BatchTables(spark, out_dir).read_rows(CONDITIONS_DELTA, CONDITION_DELTA_SCHEMA)
-    return (
+    report = (
         deltas.groupBy("condition")
         .agg(F.sum("n").cast("bigint").alias("frequency"))
         .orderBy(F.col("frequency").desc(), F.col("condition").asc())
     )
+    return create_result_view(report, "stream_condition_counts")

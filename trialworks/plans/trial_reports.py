@@ -9,7 +9,7 @@ pre-aggregated in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialworks.functions.text import explode_list, split_list, strip_chars, year_month
@@ -311,6 +311,21 @@ def study_duration_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sponsor_status_mix_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sponsor and start year, the trials in each status and their share of that year.
+
+    Counted per (sponsor, year, status) with a partial aggregate first; the share is a
+    window over (sponsor, year), which holds one row per status, so even the sponsor with
+    a tenth of all trials gives small window partitions.
+    """
+    trials = clean_trials(spark, tables_dir).where(F.col("sponsor").isNotNull())
+    counts = frequency(
+        trials, "sponsor", F.substring("start", 1, 4).alias("start_year"), "status", name="n"
+    )
+    per_year = Window.partitionBy("sponsor", "start_year")
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(per_year))
+
+
 # --- DuckDB SQL over the raw tables, stating what each report returns ---------------------
 
 _T = "WITH " + TRIAL_CTES
@@ -465,3 +480,8 @@ SELECT type, count(*) AS n, avg(days) AS mean_days,
 FROM (SELECT type, CAST(completion_date - start_date AS BIGINT) AS days FROM typed
       WHERE start_date IS NOT NULL AND completion_date IS NOT NULL)
 GROUP BY type"""
+
+SPONSOR_STATUS_MIX_BY_YEAR_SQL = _T + """
+SELECT sponsor, start_year, status, n, n / sum(n) OVER (PARTITION BY sponsor, start_year) AS share
+FROM (SELECT sponsor, substr(start, 1, 4) AS start_year, status, count(*) AS n
+      FROM clean_trials WHERE sponsor IS NOT NULL GROUP BY ALL)"""

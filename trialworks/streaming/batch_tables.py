@@ -76,4 +76,5 @@ class BatchTables:
         """Rows that ``table`` received from the latest completed batch before ``before``."""
         rows = self.read(table, schema, before)
         last = self.done_batches().where(F.col("batch_id") < before).agg(F.max("batch_id").alias("batch_id"))
+        # A global aggregate: exactly one row.
         return rows.join(F.broadcast(last), "batch_id", "left_semi").drop("batch_id")

@@ -68,15 +68,6 @@ HEADER_TEXTS_MAX = 1000
 HEADER_TEXTS_MAX_BYTES = 1 << 20
 
 
-def raw_headers(lines: DataFrame) -> DataFrame:
-    """``(source_file, header)`` read straight from the raw rows at line 0 (a pushed-down filter)."""
-    return (
-        lines.where(F.col("line_no") == 0)
-        .select("source_file", strip_trailing_cr("value").alias("header"))
-        .dropDuplicates(["source_file"])
-    )
-
-
 def header_texts(lines: DataFrame) -> list[str] | None:
     """The distinct header texts (one per header version, not per file), or None when there
     are more than the limits allow. At most ``HEADER_TEXTS_MAX + 1`` rows are fetched."""
@@ -92,7 +83,8 @@ def flagged_file_lines(lines: DataFrame) -> DataFrame:
     """``(source_file, line_no, value, is_header)`` for every distinct file line.
 
     Only a line whose text equals some file's header can be a header. The distinct header
-    texts are few (one per header version, not one per file), so when they are within the
+    texts of the raw line-0 rows (every load) are few (one per header version, not one per
+    file), so when they are within the
     limits they become a literal IN-set that splits the lines where they are, with no
     shuffle and no broadcast: lines matching no header text are data lines, and only the
     few that match are joined with their own file's header. Beyond the limits every line
@@ -105,7 +97,8 @@ def flagged_file_lines(lines: DataFrame) -> DataFrame:
     maybe_header = F.coalesce(F.col("value").isin(texts), F.lit(False)) if texts else F.lit(False)
     plain = file_lines.where(~maybe_header).withColumn("is_header", F.lit(False))
     candidates = file_lines.where(maybe_header)
-    own = raw_headers(lines).select(F.col("source_file").alias("__h_file"), F.col("header").alias("__h"))
+    # Each file's header as the de-duplicated line 0, the same rule as every other line.
+    own = file_headers(file_lines).select(F.col("source_file").alias("__h_file"), F.col("header").alias("__h"))
     checked = candidates.join(
         own, (candidates["source_file"] == own["__h_file"]) & (candidates["value"] == own["__h"]), "left"
     ).select(*file_lines.columns, F.col("__h").isNotNull().alias("is_header"))

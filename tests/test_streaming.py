@@ -106,3 +106,15 @@ def test_stop_inside_a_batch_loses_and_repeats_nothing(spark, tmp_path, monkeypa
     src = spark.readStream.schema(LINE_TABLE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
     S.start_trial_cleaning_stream(src, out, ckpt, available_now=True).awaitTermination()
     assert _same(S.streamed_clean_trials(spark, out), clean_trials_from_lines(table))
+
+
+def test_bounded_state_with_a_redelivery_horizon(spark, tmp_path):
+    f = "registry/export_date=2024-06-05/studies_00000.tsv"
+    table = line_table(spark, {f: [HEADER] + [case_line(c) for c in CASES]}, reloads=(f,))
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # First load, then the reload 30 days later: within a 60-day horizon it is dropped.
+    table.where(F.col("loaded_at") < F.lit("2024-01-20").cast("timestamp")).coalesce(1).write.parquet(landing)
+    table.where(F.col("loaded_at") >= F.lit("2024-01-20").cast("timestamp")).coalesce(1).write.mode("append").parquet(landing)
+    src = spark.readStream.schema(LINE_TABLE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    S.start_trial_cleaning_stream(src, out, ckpt, available_now=True, redelivery_horizon="60 days").awaitTermination()
+    assert _same(S.streamed_clean_trials(spark, out), clean_trials_from_lines(table))

@@ -145,8 +145,21 @@ def _start(
     checkpoint_dir: str,
     name: str | None,
     available_now: bool,
+    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
-    deduped = source.select("source_file", "line_no", "value").dropDuplicates(["source_file", "line_no"])
+    keys = ["source_file", "line_no"]
+    if redelivery_horizon is None:
+        # Exact: every key ever seen stays in the state store.
+        deduped = source.select(*keys, "value").dropDuplicates(keys)
+    else:
+        # Bounded state: keys are forgotten once the load-time watermark passes them, so a
+        # reload later than the horizon would be cleaned again.
+        deduped = (
+            source.select(*keys, "value", "loaded_at")
+            .withWatermark("loaded_at", redelivery_horizon)
+            .dropDuplicatesWithinWatermark(keys)
+            .drop("loaded_at")
+        )
     writer = deduped.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     if name:
         writer = writer.queryName(name)
@@ -162,11 +175,17 @@ def start_trial_cleaning_stream(
     reports: tuple[str, ...] = (),
     name: str | None = None,
     available_now: bool = False,
+    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """Starts the registry cleaning stream; ``reports`` may hold 'completions_per_month' and
-    'condition_counts' to keep those reports up to date as well."""
+    'condition_counts' to keep those reports up to date as well.
+
+    By default repeated loads are dropped however late they come, which keeps one state
+    key per file line. ``redelivery_horizon`` (e.g. '120 days') bounds that state instead,
+    for deployments where a file is never reloaded later than that after its first load.
+    """
     tables = BatchTables(source.sparkSession, out_dir)
-    return _start(source, _trial_batch(tables, reports), checkpoint_dir, name, available_now)
+    return _start(source, _trial_batch(tables, reports), checkpoint_dir, name, available_now, redelivery_horizon)
 
 
 def start_penalty_cleaning_stream(
@@ -175,10 +194,12 @@ def start_penalty_cleaning_stream(
     checkpoint_dir: str,
     name: str | None = None,
     available_now: bool = False,
+    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
-    """Starts the penalty cleaning stream."""
+    """Starts the penalty cleaning stream (see :func:`start_trial_cleaning_stream` for
+    ``redelivery_horizon``)."""
     tables = BatchTables(source.sparkSession, out_dir)
-    return _start(source, _penalty_batch(tables), checkpoint_dir, name, available_now)
+    return _start(source, _penalty_batch(tables), checkpoint_dir, name, available_now, redelivery_horizon)
 
 
 # --- reading the results ------------------------------------------------------------------

@@ -47,3 +47,11 @@ def test_no_single_partition_window_over_lines(spark, small_dir):
 def test_top_k_has_no_full_sort(spark, small_dir):
     plan = _plan(top_non_pharma_sponsors(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_hot_keys_are_pre_aggregated_before_shuffles(spark, small_dir):
+    plan = _plan(top_non_pharma_sponsors(spark, small_dir))
+    # The per-sponsor count is partial before its exchange, so a sponsor holding a large
+    # share of the rows sends one row per task; loads are cut to one per line map-side.
+    assert re.search(r"HashAggregate\(keys=\[sponsor#\d+\], functions=\[partial_count\(1\)\]", plan)
+    assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
@@ -65,7 +65,7 @@ def explode_list(c: ColumnLike, sep: str = "|", name: str = "item") -> Column:
     return F.explode(split_list(c, sep)).alias(name)
 
 
-def evaluate_once(df, expr: Column, name: str):
+def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     """Adds ``expr`` as column ``name``, computed exactly once per row.
 
     Catalyst substitutes an aliased expression into every consumer: a filter on values

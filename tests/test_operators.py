@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from trialworks.operators.aggregates import all_rows, any_row, frequency, top_k
+from trialworks.operators.aggregates import all_rows, any_row, distinct_count, distinct_values, frequency, row_count, top_k
 from trialworks.operators.graph import connected_components
 from trialworks.operators.indexing import with_row_index
 from trialworks.operators.filters import (
@@ -32,12 +32,13 @@ from trialworks.operators.quality import (
 )
 from trialworks.operators.relational import (
     anti_join_null_safe,
+    filter_equals,
     not_in,
     subtract_rows,
     uncovered_rows,
     union_all,
 )
-from trialworks.operators.views import create_result_view, query_views
+from trialworks.operators.views import create_result_view, literal_table, query_views
 
 
 def _col(df, c="x"):
@@ -166,3 +167,13 @@ def test_locate_rows(spark):
     df = spark.createDataFrame([("f", 0, "H"), ("f", 1, "x"), ("f", 2, "H"), ("g", 0, "H")], "file string, line long, v string")
     found = locate_rows(df, F.col("v") == "H", ["file"], "line")
     assert sorted((r.file, r.line, r.row_index) for r in found.collect()) == [("f", 0, 0), ("f", 2, 2), ("g", 0, 3)]
+
+
+def test_small_helpers(spark):
+    df = literal_table(spark, [("a", 1), ("a", None), (None, 2), ("b", 2)], "k string, v int")
+    assert row_count(df).first().n == 4
+    assert distinct_count(df, "k", "n_k").first().n_k == 2
+    assert _col(distinct_values(df, "k"), "k") == ["a", "b"]
+    assert _col(filter_equals(df, {"k": "a", "v": None}), "k") == ["a"]
+    assert _col(filter_equals(df, {"k": None}), "v") == [2]
+    assert len(filter_equals(df, {"k": "a"}, negate=True).collect()) == 2

@@ -3,8 +3,13 @@
 Each estimate is a sketch aggregate: every task builds a small summary of its rows and
 only the summaries are shuffled and merged, so memory does not grow with the data.
 
-* distinct ids: HyperLogLog++ (``approx_count_distinct``), relative standard deviation
-  0.5%; its registers merge by maximum, so the estimate does not depend on partitioning;
+* distinct studies overall: HyperLogLog++ (``approx_count_distinct``), relative standard
+  deviation 0.5% (2^16 registers, so a 2% bound is over four standard errors); its
+  registers merge by maximum, so the estimate does not depend on partitioning;
+* distinct studies per sponsor: the DataSketches HLL sketch (``hll_sketch_agg``, 2^14
+  registers, about 0.8% standard error, so a 5% bound is six standard errors). It starts
+  as an exact list and grows into registers only for large groups, so thousands of small
+  sponsor groups stay small, where HyperLogLog++ would hold full registers per group;
 * frequent conditions: a frequent-items sketch (``approx_top_k``) tracking up to 10,000
   items, whose count error is at most 3.5 / 10,000 of the number of items;
 * enrollment quantiles: the Greenwald-Khanna summary of ``percentile_approx`` with
@@ -20,6 +25,7 @@ from trialworks.functions.text import split_list
 from trialworks.plans.trials import clean_trials, typed_trials
 
 DISTINCT_RSD = 0.005
+SPONSOR_SKETCH_LG_K = 14
 TOP_K_TRACKED = 10_000
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.25, 0.5, 0.75, 0.9]
@@ -35,7 +41,7 @@ def approx_sponsor_distinct_studies(spark: SparkSession, tables_dir: str) -> Dat
     """Estimated distinct study ids per non-NULL sponsor."""
     trials = clean_trials(spark, tables_dir).where(F.col("sponsor").isNotNull())
     return trials.groupBy("sponsor").agg(
-        F.approx_count_distinct("id", DISTINCT_RSD).cast("double").alias("approx_num_studies")
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", SPONSOR_SKETCH_LG_K)).cast("double").alias("approx_num_studies")
     )
 
 

@@ -39,20 +39,29 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     labels = node_ids.select("node", F.col("node").alias("component")).checkpoint()
     for _ in range(max_rounds):
         offered = valid.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "component"
+            F.col("dst").alias("node"), F.col("component").alias("__offer")
+        )
+        hooked = (
+            labels.join(offered, "node", "left")
+            .groupBy("node")
+            .agg(
+                F.first("component").alias("__old"),
+                F.least(F.first("component"), F.min("__offer")).alias("component"),
+            )
         )
-        hooked = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
         parents = hooked.select(F.col("node").alias("__p"), F.col("component").alias("__pc"))
-        jumped = hooked.join(parents, hooked["component"] == parents["__p"], "left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("__pc"), F.col("component"))).alias("component")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("component", "__old"), "node")
-            .where(F.col("component") != F.col("__old"))
-            .limit(1)
-            .count()
+        jumped = (
+            hooked.join(parents, hooked["component"] == parents["__p"], "left")
+            .select(
+                "node",
+                "__old",
+                F.least(F.col("component"), F.coalesce(F.col("__pc"), F.col("component"))).alias("component"),
+            )
+            .checkpoint()
         )
-        labels = jumped
+        # The old label rides along, so spotting a change is a filter on the checkpoint.
+        changed = jumped.where(F.col("component") != F.col("__old")).limit(1).count()
+        labels = jumped.select("node", "component")
         if changed == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

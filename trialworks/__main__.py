@@ -1,8 +1,8 @@
 """Command line: run the cleaning jobs or any report and write the result as parquet.
 
-    spark-submit -m trialworks clean   --tables /landing --out /clean
-    spark-submit -m trialworks report  top_non_pharma_sponsors --tables /landing --out /reports
     python -m trialworks list
+    python -m trialworks report top_non_pharma_sponsors --tables /landing --out /reports
+    spark-submit <path of this file> clean --tables /landing --out /clean
 
 The Spark session comes from the submitting environment (master, memory and the shared
 ``spark.checkpoint.dir`` are the cluster's settings).

@@ -1,9 +1,10 @@
 """The registry over time: each monthly export re-lists studies, often with a new status.
 
 A study's *version* at an export date is its clean row in that export with the greatest
-``(source_file, line_no)``. Picking versions is a ``max_by`` aggregate, which is
-commutative and associative: exports can be applied in any load order, and a late load
-of an old export never replaces a newer version.
+``(source_file, line_no)``. Picking versions is a top-1 per key by value (``row_number``
+over a window, which Spark cuts to one row per key in every task before the shuffle), so
+exports can be applied in any load order and a late load of an old export never replaces
+a newer version.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ def with_export_date(trials: DataFrame) -> DataFrame:
 
 def latest_versions(rows: DataFrame, *keys: str) -> DataFrame:
     """The row with the greatest (export_date, source_file, line_no) per ``keys``."""
-    order = F.struct("export_date", "source_file", "line_no")
-    packed = F.struct(*[F.col(c) for c in rows.columns if c not in keys])
-    return rows.groupBy(*keys).agg(F.max_by(packed, order).alias("__v")).select(*keys, "__v.*")
+    newest_first = Window.partitionBy(*keys).orderBy(
+        F.col("export_date").desc(), F.col("source_file").desc(), F.col("line_no").desc()
+    )
+    ranked = rows.withColumn("__rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("__rank") == 1).drop("__rank")
 
 
 def merge_current(current: DataFrame | None, updates: DataFrame) -> DataFrame:

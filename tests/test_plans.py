@@ -39,9 +39,10 @@ def test_scans_prune_columns_and_push_filters(spark, small_dir):
 
 def test_no_single_partition_window_over_lines(spark, small_dir):
     plan = _plan(numbered_trial_lines(spark, small_dir))
-    for line in plan.splitlines():
-        if "Window [" in line and "row_number" in line:
-            assert "partitionBy" not in line or "__bucket" in plan
+    # Row numbers are taken per (file, bucket); only the per-bucket counts, one row per
+    # bucket, are summed in a single partition.
+    assert re.search(r"row_number\(\) windowspecdefinition\(source_file#\d+, __bucket#\d+L?, line_no", plan)
+    assert re.search(r"sum\(__n#\d+L?\) windowspecdefinition\(source_file#\d+ ASC NULLS FIRST, __bucket#\d+L? ASC", plan)
 
 
 def test_top_k_has_no_full_sort(spark, small_dir):

@@ -13,77 +13,71 @@ same moment on the Spark driver at every scale. Everything per document runs on
 
 from __future__ import annotations
 
-import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from trialworks.llm.positions import shuffled_bucket, with_running_total
-from trialworks.llm.pretokens import pretokens
+from trialworks.llm.pretokens import PATTERN, read_vocabulary, stretches
 from trialworks.llm.tables import saved
 from trialworks.sources.tables import read_table
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
 WINDOW = 2048
 UNIT = 32
 DEPTH = 3
 END_OF_TEXT = 1
+END_MARK = "<|endoftext|>"
 
 
-class _Encoded(dict):
-    """Token ids (packed 16- or 32-bit integers) of the words seen so far."""
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text, equal to those of the tokenizer itself."""
-        if any(mark in text for mark in self.marks):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
-        found = []
-        for words in pretokens(text):
-            new = list({w for w in words if w not in self})
-            for word, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[word] = np.array(ids.ids, self.type).tobytes()
-            found.append(b"".join(map(self.__getitem__, words)))
-        return b"".join(found)
+def id_type(pieces: Sequence[bytes]) -> str:
+    """Array code for token ids: 16 bits where the vocabulary and its end mark fit, else 32."""
+    return "H" if len(pieces) < 1 << 16 else "I"
 
 
 @lru_cache(maxsize=2)
-def _encoded(definition: str) -> _Encoded:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-    return _Encoded(definition)
+def _encoding(pieces: tuple[bytes, ...]) -> tiktoken.Encoding:
+    ranks = {piece: i for i, piece in enumerate(pieces)}
+    return tiktoken.Encoding(
+        "corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_MARK: len(pieces)}
+    )
 
 
-def tokenise(docs: DataFrame, definition: str, end: int = END_OF_TEXT, words_kept: int = 300_000) -> DataFrame:
+def tokenise(docs: DataFrame, pieces: Sequence[bytes], end: int = END_OF_TEXT) -> DataFrame:
     """``(doc_id, n_tokens, ids)``: packed token ids of every whole text, closed by id ``end``."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(pieces))
+    kind = id_type(pieces)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _encoded(shared.value)
-        closing = np.array([end], words.type).tobytes()
+        encoding = _encoding(vocabulary.value)
         for batch in batches:
             for start in range(0, len(batch), 256):
-                part, ids = batch.slice(start, 256), []
+                part, counts, packed = batch.slice(start, 256), [], []
                 for text in part.column("text"):
-                    ids.append(words.encode(text.as_py() or "") + closing)
-                    if len(words) > words_kept:
-                        words.clear()
-                n = pa.array([len(x) // words.type.itemsize for x in ids], pa.int64())
+                    ids = array(kind)
+                    for stretch in stretches(text.as_py() or ""):
+                        marked = END_MARK in stretch
+                        ids.extend(
+                            encoding.encode(stretch, allowed_special="all")
+                            if marked
+                            else encoding.encode_ordinary(stretch)
+                        )
+                    ids.append(end)
+                    counts.append(len(ids))
+                    packed.append(ids.tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), n, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"]
+                    [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(packed, pa.binary())],
+                    ["doc_id", "n_tokens", "ids"],
                 )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, n_tokens long, ids binary")
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {doc_id}, n_tokens long, ids binary")
 
 
 def combinations(units: int, depth: int = DEPTH, largest: int | None = None) -> list[tuple[int, ...]]:
@@ -233,59 +227,55 @@ def place_pieces(tokens: DataFrame, window: int = WINDOW, unit: int = UNIT) -> D
     return planned.where("sequence_id is not null").unionByName(_cut_at_borders(line, total, window, sequences))
 
 
-def pack(docs: DataFrame, definition: str, window: int = WINDOW, unit: int = UNIT) -> DataFrame:
-    """One row per piece: ``(doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, ids)``.
+def pack(
+    docs: DataFrame, pieces: Sequence[bytes], window: int = WINDOW, unit: int = UNIT, with_ids: bool = True
+) -> DataFrame:
+    """One row per piece: ``(doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset[, ids])``.
 
     Every token of every row of ``docs`` lies in exactly one piece; ``ids`` holds the piece's
-    token ids and ``ids_crc32`` the checksum of them as little-endian 32-bit integers. Null
-    and empty texts are packed as their closing id. Repeated rows are packed each; an empty
-    table gives an empty one.
+    token ids as little-endian 32-bit integers and ``ids_crc32`` their checksum. Null and
+    empty texts are packed as their closing id. Repeated rows are packed each; an empty table
+    gives an empty one.
     """
-    tokens = saved(
-        tokenise(docs, definition).withColumn("row_id", F.monotonically_increasing_id()), "pack-tokens"
-    )
-    width = 2 if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else 4
+    tokens = saved(tokenise(docs, pieces).withColumn("row_id", F.monotonically_increasing_id()), "pack-tokens")
     placed = place_pieces(tokens.select("row_id", "n_tokens"), window, unit)
     by_row = placed.groupBy("row_id").agg(
         F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces")
     )
+    kind = np.dtype(id_type(pieces))
+    names = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 512):
-                part = batch.slice(start, 512)
-                rows = [
-                    (doc_id, p["start"], p["length"], n, p["sequence_id"], p["offset"], ids)
-                    for doc_id, n, all_ids, pieces in zip(*(part.column(c).to_pylist() for c in part.schema.names))
-                    for p in pieces
-                    for ids in [np.frombuffer(all_ids, f"<u{width}")[p["start"] : p["start"] + p["length"]]]
+            for first in range(0, len(batch), 512):
+                part = batch.slice(first, 512)
+                held = part.column("pieces")
+                row = held.value_parent_indices()
+                start, length, sequence, offset = held.flatten().flatten()
+                texts = [np.frombuffer(ids.as_buffer(), kind) for ids in part.column("ids")]
+                packed = [
+                    texts[i][at : at + n].astype("<u4").tobytes()
+                    for i, at, n in zip(row.to_pylist(), start.to_pylist(), length.to_pylist())
                 ]
-                doc_id, begin, length, n, sequence, offset, ids = zip(*rows) if rows else [[]] * 7
-                packed = [x.astype("<u4").tobytes() for x in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(doc_id, part.schema.field("doc_id").type),
-                        *[pa.array(x, pa.int64()) for x in (begin, length, map(zlib.crc32, packed), n, sequence, offset)],
-                        pa.array(packed, pa.binary()),
-                    ],
-                    names,
-                )
+                columns = [
+                    start,
+                    length,
+                    pa.array(map(zlib.crc32, packed), pa.int64()),
+                    part.column("n_tokens").take(row),
+                    sequence,
+                    offset,
+                ]
+                if with_ids:
+                    columns.append(pa.array(packed, pa.binary()))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(row), *columns], ["doc_id", *names])
 
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
-    kinds = [docs.schema["doc_id"].dataType.simpleString(), *["long"] * 6, "binary"]
+    schema = [f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"]
+    schema += [f"{name} {'binary' if name == 'ids' else 'long'}" for name in names]
     return (
-        tokens.join(by_row, "row_id")
-        .select("doc_id", "n_tokens", "ids", "pieces")
-        .mapInArrow(cut, ", ".join(map(" ".join, zip(names, kinds))))
+        tokens.join(by_row, "row_id").select("doc_id", "n_tokens", "ids", "pieces").mapInArrow(cut, ", ".join(schema))
     )
 
 
-def read_definition(tokenizer_dir: str | None = None) -> str:
-    """The tokenizer's definition (JSON); the folder defaults to ``TOKENIZER_DIR``."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
-        return f.read()
-
-
-def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def packed_documents(spark: SparkSession, tables_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Where every piece of the ``documents`` table lies in the packed sequences."""
-    return pack(read_table(spark, tables_dir, "documents"), read_definition()).drop("ids")
+    return pack(read_table(spark, tables_dir, "documents"), read_vocabulary(vocabulary_dir), with_ids=False)

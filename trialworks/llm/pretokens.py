@@ -3,28 +3,31 @@
 from __future__ import annotations
 
 import base64
+import os
 from collections.abc import Iterator
 
 import regex
 
 # The published split pattern of byte-level vocabularies.
-PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A single white space between two other characters always starts a token.
 SAFE_CUT = regex.compile(r"(?<=\S)\s(?=\S)")
 STRETCH_CHARS = 1 << 20
+VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 
-def pretokens(text: str, stretch: int = STRETCH_CHARS) -> Iterator[list[str]]:
-    """The tokens of a text, a stretch of text at a time, so that long texts need little memory."""
+def stretches(text: str, length: int = STRETCH_CHARS) -> Iterator[str]:
+    """The text in stretches of about ``length`` characters, cut where a token starts."""
     start = 0
     while start < len(text):
-        cut = SAFE_CUT.search(text, start + stretch) if len(text) - start > stretch else None
+        cut = SAFE_CUT.search(text, start + length) if len(text) - start > length else None
         end = cut.start() if cut else len(text)
-        yield PATTERN.findall(text, start, end) if end < len(text) else PATTERN.findall(text, start)
+        yield text[start:end]
         start = end
 
 
-def read_ranked_pieces(path: str) -> list[bytes]:
-    """The byte strings of a ``.tiktoken`` vocabulary file (lines of base64 piece and rank)."""
-    with open(path, "rb") as lines:
-        return [base64.b64decode(line.split()[0]) for line in lines if line.strip()]
+def read_vocabulary(folder: str | None = None, name: str = VOCABULARY_FILE) -> tuple[bytes, ...]:
+    """The pieces of a ``.tiktoken`` file by id; the folder defaults to ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as lines:
+        ranks = {int(rank): base64.b64decode(piece) for piece, rank in map(bytes.split, lines)}
+    return tuple(ranks[i] for i in range(len(ranks)))

@@ -8,18 +8,17 @@ where every node also knows how many pieces are settled when the next byte does
 
 from __future__ import annotations
 
-import os
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from trialworks.llm.pretokens import pretokens, read_ranked_pieces
+from trialworks.llm.pretokens import PATTERN, read_vocabulary, stretches
 from trialworks.sources.tables import read_table
 
-VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 UNKNOWN = 1  # pieces that a word counts for when the vocabulary cannot spell it
 
 
@@ -114,14 +113,15 @@ def count_tokens(docs: DataFrame, pieces: list[bytes], words_kept: int = 500_000
     vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(pieces))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = _counts(vocabulary.value)
+        counts, split = _counts(vocabulary.value), regex.compile(PATTERN).findall
         for batch in batches:
             words, tokens = [], []
             for text in batch.column("text"):
                 n = total = 0
-                for stretch in pretokens(text.as_py() or ""):
-                    n += len(stretch)
-                    total += sum(map(counts.__getitem__, stretch))
+                for stretch in stretches(text.as_py() or ""):
+                    found = split(stretch)
+                    n += len(found)
+                    total += sum(map(counts.__getitem__, found))
                     if len(counts) > words_kept:
                         counts.clear()
                 words.append(n)
@@ -139,5 +139,4 @@ def document_token_counts(
     spark: SparkSession, tables_dir: str, vocabulary_dir: str | None = None
 ) -> DataFrame:
     """Token counts of the ``documents`` table; ``vocabulary_dir`` defaults to ``TOKENIZER_DIR``."""
-    pieces = read_ranked_pieces(os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    return count_tokens(read_table(spark, tables_dir, "documents"), pieces)
+    return count_tokens(read_table(spark, tables_dir, "documents"), read_vocabulary(vocabulary_dir))

@@ -209,7 +209,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     # The row number stands in for the document id: ids may repeat.
     taken = mix(numbered.select(F.col("row_no").alias("doc_id"), "text", "source"))
     copies = taken.select(
-        F.col("doc_id").alias("row_no"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")
+        F.col("doc_id").alias("row_no"), F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("copies")
     ).where("copies > 0")
     return numbered.join(copies, "row_no").select(
         *[c for c in DOCUMENT_COLUMNS], F.explode(F.sequence(F.lit(1), "copies")).alias("copy")

@@ -64,7 +64,8 @@ def bands(found: np.ndarray) -> np.ndarray:
     return (least[::2] * MIX) ^ (least[1::2] >> np.uint64(7))
 
 
-def _sets_of(texts: pa.Array, words: WordTable, length: int) -> Iterator[np.ndarray]:
+def sets_of(texts: pa.Array, words: WordTable, length: int) -> Iterator[np.ndarray]:
+    """The shingles of each text; ``words`` numbers words by :func:`word_hashes`."""
     for first, last in text_groups(texts):
         ids, starts = words.read(texts.slice(first, last - first).to_pylist())
         for start, end in zip(starts[:-1], starts[1:]):
@@ -78,7 +79,7 @@ def shingle_sets(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
         words = WordTable(word_hashes)
         for batch in batches:
             sizes, digests, found = [], [], []
-            for s in _sets_of(batch.column("text").cast(pa.binary()), words, length):
+            for s in sets_of(batch.column("text").cast(pa.binary()), words, length):
                 sizes.append(len(s))
                 digests.append(xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None)
                 found.append(bands(s).view(np.int64) if len(s) else None)
@@ -148,7 +149,7 @@ def confirmed_links(
         for batch in batches:
             a, b, part = (batch.column(c).to_pylist() for c in ("a", "doc_id", "part"))
             member, linked = batch.column("member").to_pylist(), []
-            for i, found in enumerate(_sets_of(batch.column("text").cast(pa.binary()), words, length)):
+            for i, found in enumerate(sets_of(batch.column("text").cast(pa.binary()), words, length)):
                 if group != (a[i], part[i]):
                     group, firsts = (a[i], part[i]), []
                 if not member[i]:

@@ -12,8 +12,9 @@ Most windows hold no telling word at all. They are alike to the network, which r
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialworks.llm.language_id import NOT_LETTERS
+from trialworks.llm.near_duplicates import sets_of, word_hashes
 from trialworks.llm.recurrent import WindowClassifier
 from trialworks.llm.words import WordTable, text_groups
 from trialworks.sources.tables import read_table
@@ -29,9 +31,11 @@ WINDOW, STEP = 16, 8
 RUNS = (4, 5, 6)
 TOXIC_FROM = 0.7
 MOSTLY = 0.75
+LEAST_DOCUMENTS = 4
+SIEVE_BITS = 22
 # The labelled documents learnt from: so many of each label, and so many bytes in all.
 SAMPLE_ROWS = 2000
-SAMPLE_BYTES = 12 << 20
+SAMPLE_BYTES = 8 << 20
 BASE = np.uint64(0x100000001B3)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -63,22 +67,27 @@ def letter_runs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return whole, np.concatenate(runs), np.concatenate(owners)
 
 
-def telling(present: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and their log odds, from the distinct hashes of each document.
+def telling(documents: list[Callable[[], np.ndarray]], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and their log odds; ``documents`` give the distinct hashes of each document.
 
     A hash stays when at least ``MOSTLY`` of its documents are toxic, and so many that chance
-    would give one such hash in a hundred samples.
+    would give one such hash in a hundred samples. Hashes of few toxic documents cannot reach
+    that; they are counted by their first bits and dropped before the rest are held in memory.
     """
-    keys, n = np.unique(np.concatenate(present), return_counts=True)
+    first_bits = np.uint64(64 - SIEVE_BITS)
+    met = np.zeros(1 << SIEVE_BITS, np.uint16)
+    for read in compress(documents, toxic):
+        met[np.unique(read() >> first_bits)] += 1
+    often = [own[met[own >> first_bits] >= LEAST_DOCUMENTS] for own in (read() for read in documents)]
+    keys, n = np.unique(np.concatenate(often), return_counts=True)
     bad = np.zeros(len(keys))
-    for own, is_toxic in zip(present, toxic):
-        if is_toxic:
-            bad[np.searchsorted(keys, own)] += 1
+    for own in compress(often, toxic):
+        bad[np.searchsorted(keys, own)] += 1
     usual = np.clip(toxic.mean(), 0.01, 0.99)
     share = np.clip(bad / n, 1e-9, 1 - 1e-9)
     surprise = bad * np.log(share / usual) + (n - bad) * np.log((1 - share) / (1 - usual))
     odds = np.log((bad + 0.5) / (n - bad + 0.5) * (1 - usual) / usual)
-    kept = (surprise > np.log(100 * max(len(keys), 1))) & (share >= MOSTLY)
+    kept = (surprise > np.log(100 * max(np.count_nonzero(met), 1))) & (share >= MOSTLY)
     return keys[kept], odds[kept]
 
 
@@ -114,41 +123,29 @@ def telling_windows(values: np.ndarray) -> np.ndarray:
     return padded[starts[:, None] + np.arange(WINDOW)]
 
 
-def _unlike(words: list[np.ndarray]) -> np.ndarray:
-    """Places of documents that are no near copy of an earlier one: two least word pairs are new."""
-    seen, kept, salts = set(), [], np.array([BASE, MIX])
-    for i, own in enumerate(words):
-        pairs = own[:-1] * BASE + own[1:] if len(own) > 1 else own
-        marks = set((pairs[:, None] * MIX * salts).min(axis=0).tolist()) if len(pairs) else set()
+def _unlike(texts: list[bytes]) -> list[int]:
+    """Places of texts that are no near copy of an earlier one: two minhashes of word pairs are new."""
+    seen, kept = set(), []
+    for i, pairs in enumerate(sets_of(pa.array(texts, pa.binary()), WordTable(word_hashes), 2)):
+        marks = set((pairs[:, None] * np.array([BASE, MIX])).min(axis=0).tolist()) if len(pairs) else set()
         if not marks & seen:
             kept.append(i)
         seen |= marks
-    return np.array(kept, np.int64)
+    return kept
 
 
 def fit_toxicity(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel | None:
     """Learns from labelled texts; None unless there are some of either label."""
-    index = WordTable(lambda words: np.zeros((len(words), 0)), limit=1 << 62)
-    ids, starts = index.read(texts)
-    whole, runs, owner = letter_runs(list(index.index))
-    order = np.argsort(owner, kind="stable")
-    runs, ends = runs[order], np.cumsum(np.bincount(owner, minlength=len(whole)))
-    documents = [ids[a:b] for a, b in zip(starts[:-1], starts[1:])]
-    chosen = _unlike([whole[d] for d in documents])
-    documents, toxic = [documents[i] for i in chosen], toxic[chosen]
+    chosen = _unlike(texts)
+    documents, toxic = [texts[i].lower().split() for i in chosen], toxic[chosen]
     if not toxic.any() or toxic.all():
         return None
-    distinct = [np.unique(d) for d in documents]
-    begins = np.concatenate([[0], ends[:-1]])
-    model = ToxicityModel(
-        telling([np.unique(whole[d]) for d in distinct], toxic),
-        telling([np.unique(np.concatenate([runs[:0], *[runs[begins[w] : ends[w]] for w in d]])) for d in distinct], toxic),
-        WindowClassifier(2),
-    )
-    values = model.inputs(list(index.index))
+    words = telling([lambda d=d: np.unique(letter_runs(list(set(d)))[0]) for d in documents], toxic)
+    runs = telling([lambda d=d: np.unique(letter_runs(list(set(d)))[1]) for d in documents], toxic)
+    model = ToxicityModel(words, runs, WindowClassifier(2))
     windows, labels = [np.zeros((1, WINDOW, 2))], [0.0]
     for document, is_toxic in zip(documents, toxic):
-        found = telling_windows(values[document])
+        found = telling_windows(model.inputs(document))
         if len(found):
             # The strongest window stands for the document.
             windows.append(found[[found.sum(axis=(1, 2)).argmax()]])

@@ -187,10 +187,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, length: int
         filled.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "set-classes"
     )
     crowded = saved(_shared(table_entries(classes)), "shared-buckets")
+    # Only texts that meet others are compared; every round reads just those.
+    texts = docs.select("doc_id", "text").join(crowded.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts = saved(texts, "compared-texts")
     pairs = saved(_pairs_in_buckets(crowded, ["key"], F.col("node")), "pairs")
     links, tried, searched = None, pairs, 1
     while not pairs.isEmpty():
-        found = saved(confirmed_links(docs, pairs, similarity, length), "links")
+        found = saved(confirmed_links(texts, pairs, similarity, length), "links")
         links = found if links is None else links.unionByName(found)
         if found.isEmpty():
             break

@@ -33,9 +33,11 @@ TOXIC_FROM = 0.7
 MOSTLY = 0.75
 LEAST_DOCUMENTS = 4
 SIEVE_BITS = 22
-# The labelled documents learnt from: so many of each label, and so many bytes in all.
+# The labelled documents learnt from: so many of each label, none longer than this, and so
+# many bytes in all.
 SAMPLE_ROWS = 2000
-SAMPLE_BYTES = 8 << 20
+LONGEST_SAMPLE = 8000
+SAMPLE_BYTES = 5 << 20
 BASE = np.uint64(0x100000001B3)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -137,15 +139,15 @@ def _unlike(texts: list[bytes]) -> list[int]:
 def fit_toxicity(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel | None:
     """Learns from labelled texts; None unless there are some of either label."""
     chosen = _unlike(texts)
-    documents, toxic = [texts[i].lower().split() for i in chosen], toxic[chosen]
+    documents, toxic = [texts[i].lower() for i in chosen], toxic[chosen]
     if not toxic.any() or toxic.all():
         return None
-    words = telling([lambda d=d: np.unique(letter_runs(list(set(d)))[0]) for d in documents], toxic)
-    runs = telling([lambda d=d: np.unique(letter_runs(list(set(d)))[1]) for d in documents], toxic)
+    words = telling([lambda d=d: np.unique(letter_runs(list(set(d.split())))[0]) for d in documents], toxic)
+    runs = telling([lambda d=d: np.unique(letter_runs(list(set(d.split())))[1]) for d in documents], toxic)
     model = ToxicityModel(words, runs, WindowClassifier(2))
     windows, labels = [np.zeros((1, WINDOW, 2))], [0.0]
     for document, is_toxic in zip(documents, toxic):
-        found = telling_windows(model.inputs(document))
+        found = telling_windows(model.inputs(document.split()))
         if len(found):
             # The strongest window stands for the document.
             windows.append(found[[found.sum(axis=(1, 2)).argmax()]])
@@ -166,7 +168,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column) -> tuple
     )
     order = F.xxhash64("doc_id")
     each = [drawn.where(F.col("toxic") == t).orderBy(order, "doc_id").limit(SAMPLE_ROWS) for t in (0, 1)]
-    chosen = docs.select("doc_id", "text").join(F.broadcast(each[0].unionByName(each[1])), "doc_id").where("text is not null")
+    chosen = docs.select("doc_id", "text").join(F.broadcast(each[0].unionByName(each[1])), "doc_id").where(F.octet_length("text") <= LONGEST_SAMPLE)
     # At most 2 * SAMPLE_ROWS documents are put in order here.
     held = F.sum(F.octet_length("text")).over(Window.orderBy(order, "doc_id", "text"))
     rows = chosen.withColumn("held", held).where(F.col("held") <= SAMPLE_BYTES).select("text", "toxic").toArrow()

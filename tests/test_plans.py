@@ -21,12 +21,13 @@ def test_cleaning_runs_without_python(spark, small_dir):
 
 
 def test_cleaning_never_shuffles_on_line_text(spark, small_dir):
-    # Lines are shuffled once, by (file, line number), to drop repeated loads; header
-    # recognition broadcasts the few header texts instead of shuffling every line by text.
+    # Lines are shuffled and sorted once, by stretches of a file; repeated loads and headers
+    # are both recognised there.
     for df in (clean_trials(spark, small_dir), clean_penalties(spark, small_dir)):
         plan = _plan(df)
         assert not re.search(r"hashpartitioning\([^)]*value", plan)
-        assert "hashpartitioning(source_file" in plan and "BroadcastHashJoin" in plan
+        assert len(re.findall(r"hashpartitioning\(source_file#\d+, __part", plan)) == 1
+        assert len(re.findall(r"Sort \[source_file#\d+ ASC NULLS FIRST, __part", plan)) == 1
 
 
 def test_scans_prune_columns_and_push_filters(spark, small_dir):
@@ -53,6 +54,5 @@ def test_top_k_has_no_full_sort(spark, small_dir):
 def test_hot_keys_are_pre_aggregated_before_shuffles(spark, small_dir):
     plan = _plan(top_non_pharma_sponsors(spark, small_dir))
     # The per-sponsor count is partial before its exchange, so a sponsor holding a large
-    # share of the rows sends one row per task; loads are cut to one per line map-side.
+    # share of the rows sends one row per task.
     assert re.search(r"HashAggregate\(keys=\[sponsor#\d+\], functions=\[partial_count\(1\)\]", plan)
-    assert "WindowGroupLimit" in plan and "Partial" in plan

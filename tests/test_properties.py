@@ -63,14 +63,13 @@ def test_fixes_are_idempotent(spark, values):
         assert [r.v for r in twice.collect()] == [r.v for r in once.collect()]
 
 
-def test_header_fallback_join_gives_the_same_lines(spark, small_dir, monkeypatch):
+def test_stretches_of_a_file_give_the_same_lines(spark, small_dir, monkeypatch):
     import trialworks.sources.lines as lines_module
 
     lines = read_table(spark, small_dir, "trial_lines")
-    expected = lines_module.flagged_file_lines(lines)
-    # Too many header texts to inline: every line is joined with its file's header instead.
-    monkeypatch.setattr(lines_module, "HEADER_TEXTS_MAX", 0)
-    assert lines_module.header_texts(lines) is None
-    fallback = lines_module.flagged_file_lines(lines)
-    assert fallback.exceptAll(expected).count() == 0 and expected.exceptAll(fallback).count() == 0
-    assert fallback.where("is_header").count() > 0
+    expected = lines_module.with_header_flag(lines_module.distinct_file_lines(lines))
+    assert expected.where("is_header").count() > 0
+    for length in (7, 1 << 16):
+        monkeypatch.setattr(lines_module, "PART_LINES", length)
+        found = lines_module.flagged_file_lines(lines)
+        assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0

@@ -62,47 +62,57 @@ def with_header_flag(file_lines: DataFrame, file_key: list[str] | None = None) -
     )
 
 
-# At most this many distinct header texts, of at most this many bytes in all, are used as a
-# literal IN-set; beyond either limit header recognition joins on file and text instead.
-HEADER_TEXTS_MAX = 1000
-HEADER_TEXTS_MAX_BYTES = 1 << 20
-
-
-def header_texts(lines: DataFrame) -> list[str] | None:
-    """The distinct header texts (one per header version, not per file), or None when there
-    are more than the limits allow. At most ``HEADER_TEXTS_MAX + 1`` rows are fetched."""
-    first = lines.where(F.col("line_no") == 0).select(strip_trailing_cr("value").alias("h"))
-    rows = first.where(F.col("h").isNotNull()).distinct().limit(HEADER_TEXTS_MAX + 1).collect()
-    texts = [r.h for r in rows]
-    if len(texts) > HEADER_TEXTS_MAX or sum(len(t.encode("utf-8")) for t in texts) > HEADER_TEXTS_MAX_BYTES:
-        return None
-    return texts
+# Lines of a file that are put in order together; a large file is spread over many tasks.
+PART_LINES = 1 << 16
 
 
 def flagged_file_lines(lines: DataFrame) -> DataFrame:
     """``(source_file, line_no, value, is_header)`` for every distinct file line.
 
-    Only a line whose text equals some file's header can be a header. The distinct header
-    texts of the raw line-0 rows (every load) are few (one per header version, not one per
-    file), so when they are within the
-    limits they become a literal IN-set that splits the lines where they are, with no
-    shuffle and no broadcast: lines matching no header text are data lines, and only the
-    few that match are joined with their own file's header. Beyond the limits every line
-    is joined with the per-file headers instead (a shuffle on file and text).
+    Lines are shuffled and sorted once, by stretches of ``PART_LINES`` lines of a file. The
+    file's header (line 0 of its latest load) is copied in front of each stretch, so repeated
+    loads and repeated headers are both recognised in one pass over the sorted lines.
     """
-    file_lines = distinct_file_lines(lines)
-    texts = header_texts(lines)
-    if texts is None:
-        return with_header_flag(file_lines)
-    maybe_header = F.coalesce(F.col("value").isin(texts), F.lit(False)) if texts else F.lit(False)
-    plain = file_lines.where(~maybe_header).withColumn("is_header", F.lit(False))
-    candidates = file_lines.where(maybe_header)
-    # Each file's header as the de-duplicated line 0, the same rule as every other line.
-    own = file_headers(file_lines).select(F.col("source_file").alias("__h_file"), F.col("header").alias("__h"))
-    checked = candidates.join(
-        own, (candidates["source_file"] == own["__h_file"]) & (candidates["value"] == own["__h"]), "left"
-    ).select(*file_lines.columns, F.col("__h").isNotNull().alias("is_header"))
-    return plain.unionByName(checked)
+    text = strip_trailing_cr("value")
+    rows = lines.select(
+        "source_file",
+        F.floor(F.col("line_no") / PART_LINES).alias("__part"),
+        "line_no",
+        text.alias("value"),
+        "loaded_at",
+        "line_id",
+    )
+    latest = F.max_by(text, F.struct("loaded_at", "line_id"))
+    headers = lines.where(F.col("line_no") == 0).groupBy("source_file").agg(latest.alias("value"))
+    parts = lines.groupBy("source_file").agg(F.floor(F.max("line_no") / PART_LINES).alias("__last"))
+    copies = headers.join(parts, "source_file").select(
+        "source_file",
+        F.explode(F.sequence(F.lit(0).cast("long"), "__last")).alias("__part"),
+        F.lit(-1).cast("long").alias("line_no"),
+        "value",
+        F.lit(None).cast(lines.schema["loaded_at"].dataType).alias("loaded_at"),
+        F.lit(None).cast(lines.schema["line_id"].dataType).alias("line_id"),
+    )
+    in_order = Window.partitionBy("source_file", "__part").orderBy(
+        "line_no", F.col("loaded_at").desc(), F.col("line_id").desc()
+    )
+    return (
+        rows.unionByName(copies)
+        .select(
+            "source_file",
+            "line_no",
+            "value",
+            F.when(F.first("line_no").over(in_order) == -1, F.first("value").over(in_order)).alias("__header"),
+            F.lag("line_no").over(in_order).alias("__before"),
+        )
+        .where((F.col("line_no") >= 0) & ~F.col("line_no").eqNullSafe(F.col("__before")))
+        .select(
+            "source_file",
+            "line_no",
+            "value",
+            F.coalesce(F.col("value") == F.col("__header"), F.lit(False)).alias("is_header"),
+        )
+    )
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

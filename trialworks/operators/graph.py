@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trialworks.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node of the node's component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (any direction).
@@ -37,17 +37,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         node_ids.withColumnRenamed("node", "dst"), "dst", "left_semi"
     ).checkpoint()
     labels = node_ids.select("node", F.col("node").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        offered = valid.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("component").alias("__offer")
+    while True:
+        # One offer per node, reduced in every task first: a hub meets the join as a single row.
+        offered = (
+            valid.join(labels.withColumnRenamed("node", "src"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min("component").alias("__offer"))
         )
-        hooked = (
-            labels.join(offered, "node", "left")
-            .groupBy("node")
-            .agg(
-                F.first("component").alias("__old"),
-                F.least(F.first("component"), F.min("__offer")).alias("component"),
-            )
+        hooked = labels.join(offered, "node", "left").select(
+            "node", F.col("component").alias("__old"), F.least("component", "__offer").alias("component")
         )
         parents = hooked.select(F.col("node").alias("__p"), F.col("component").alias("__pc"))
         jumped = (
@@ -64,4 +62,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped.select("node", "component")
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -53,8 +53,14 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 
 
 def filter_equals(df: DataFrame, values: dict[str, object], negate: bool = False) -> DataFrame:
-    """Keeps rows whose columns equal the given constants NULL-safely (or the opposite)."""
+    """Keeps rows whose columns equal the given constants, NULL matching NULL.
+
+    ``negate`` keeps the rows that differ, as SQL ``!=`` does: rows where a compared column is
+    NULL are dropped.
+    """
     cond: Column = reduce(
         lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in values.items()]
     )
-    return df.where(~cond if negate else cond)
+    if negate:
+        cond = ~reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in values.items()])
+    return df.where(cond)

@@ -65,8 +65,7 @@ class BatchTables:
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
             done = done.where(F.col("batch_id") < before)
-        # The completed-batch list has one row per batch, a size fixed by the trigger count.
-        return rows.join(F.broadcast(done), "batch_id", "left_semi")
+        return rows.join(done, "batch_id", "left_semi")
 
     def read_rows(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """As :meth:`read`, without the ``batch_id`` column."""

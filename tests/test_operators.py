@@ -176,4 +176,4 @@ def test_small_helpers(spark):
     assert _col(distinct_values(df, "k"), "k") == ["a", "b"]
     assert _col(filter_equals(df, {"k": "a", "v": None}), "k") == ["a"]
     assert _col(filter_equals(df, {"k": None}), "v") == [2]
-    assert len(filter_equals(df, {"k": "a"}, negate=True).collect()) == 2
+    assert _col(filter_equals(df, {"k": "a"}, negate=True), "k") == ["b"]

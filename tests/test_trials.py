@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import line_table, rows_of
 from trialworks.plans.penalties import clean_penalties_from_lines
+from trialworks.plans.quality_reports import blank_left_flag
 from trialworks.plans.trial_reports import (
     completions_per_month_of,
     condition_items_of,
@@ -23,7 +24,7 @@ from trialworks.plans.trials import (
     typed_trials_from_clean,
 )
 from trialworks.operators.quality import domain_violations
-from trialworks.schemas import TRIAL_STATUSES
+from trialworks.schemas import TRIAL_COLUMNS, TRIAL_STATUSES
 
 HEADER = '"Id\tStudy Title\tAcronym\tStatus\tConditions\tInterventions\tSponsor\tCollaborators\tEnrollment\tFunder Type\tType\tStudy Design\tStart\tCompletion",,,'
 
@@ -160,3 +161,11 @@ def test_empty_and_header_only_inputs(spark):
     header_only = line_table(spark, {"registry/h.tsv": [HEADER]})
     assert clean_trials_from_lines(header_only).count() == 0
     assert rejected_trials_from_lines(header_only).count() == 0
+
+
+def test_blank_in_a_clean_row_is_reported(spark):
+    names = ", ".join(f"{c} string" for c in TRIAL_COLUMNS)
+    whole, holed = ("x",) * len(TRIAL_COLUMNS), ("x", None, "", *("x",) * (len(TRIAL_COLUMNS) - 3))
+    assert not blank_left_flag(spark.createDataFrame([whole], names)).first()[0]
+    assert blank_left_flag(spark.createDataFrame([whole, holed], names)).first()[0]
+    assert blank_left_flag(spark.createDataFrame([], names)).first()[0] is False

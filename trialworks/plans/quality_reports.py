@@ -24,7 +24,7 @@ from trialworks.operators.quality import (
     reconcile_counts,
 )
 from trialworks.plans.penalties import PENALTY_CTES, parse_penalty_lines, penalty_records
-from trialworks.plans.trials import TRIAL_CTES, classify_lines, clean_trials
+from trialworks.plans.trials import TRIAL_CTES, classify_lines, clean_rows, clean_trials
 from trialworks.schemas import (
     BLANK_MARKER,
     PENALTY_COLUMNS,
@@ -122,17 +122,23 @@ def duplicate_study_id_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trial_quality_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: whether all data lines have valid-length ids, whether any clean field is '',
-    and the number of data lines, from one aggregate pass."""
+    """One row: whether all data lines have valid-length ids, whether any field of a clean row
+    is '', and the number of data lines."""
     lines = _trial_data_lines(spark, tables_dir)
     first = blank_to_null(F.get(F.col("fields"), 0))
-    clean_fields = F.slice(F.transform("fields", lambda x: F.nullif(x, F.lit(""))), 1, len(TRIAL_COLUMNS))
-    blank_left = F.col("reason").isNull() & F.array_contains(clean_fields, "")
-    return lines.agg(
+    counted = lines.agg(
         all_rows(F.length(first) == TRIAL_ID_LENGTH).alias("all_ids_valid"),
-        any_row(blank_left).alias("any_blank_after_clean"),
         F.count(F.lit(1)).alias("n_data_lines"),
     )
+    # Both sides are a single row.
+    return counted.crossJoin(blank_left_flag(clean_rows(lines))).select(
+        "all_ids_valid", "any_blank_after_clean", "n_data_lines"
+    )
+
+
+def blank_left_flag(clean: DataFrame) -> DataFrame:
+    """``(any_blank_after_clean)``: whether any field of any clean row is ''."""
+    return clean.agg(any_row(F.array_contains(F.array(*TRIAL_COLUMNS), "")).alias("any_blank_after_clean"))
 
 
 def trial_stage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

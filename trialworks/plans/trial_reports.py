@@ -253,20 +253,15 @@ def top_collaborators(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
 def intervention_type_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intervention items and trials per intervention type (text before the first ':')."""
     trials = clean_trials(spark, tables_dir)
-    items = trials.select("source_file", "line_no", explode_list("interventions")).where(
-        F.col("item") != ""
-    )
-    typed = items.select(
-        "source_file",
-        "line_no",
-        F.when(F.instr("item", ":") > 0, F.substring_index("item", ":", 1)).alias("intervention_type"),
-    )
-    # Items per (type, trial row) first: the second aggregate then counts trial rows per type.
-    per_row = typed.groupBy("intervention_type", "source_file", "line_no").agg(
-        F.count(F.lit(1)).alias("k")
+    items = F.filter(split_list("interventions"), lambda item: item != "")
+    types = F.transform(items, lambda item: F.when(F.instr(item, ":") > 0, F.substring_index(item, ":", 1)))
+    # Items are counted inside their row, so only counts per type are shuffled.
+    per_row = trials.select(types.alias("types")).select(
+        "types", F.explode(F.array_distinct("types")).alias("intervention_type")
     )
+    same_type = F.filter("types", lambda t: t.eqNullSafe(F.col("intervention_type")))
     return per_row.groupBy("intervention_type").agg(
-        F.sum("k").alias("n_items"), F.count(F.lit(1)).alias("n_trials")
+        F.sum(F.size(same_type)).alias("n_items"), F.count(F.lit(1)).alias("n_trials")
     )
 
 

@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from trialworks.llm.embedding_duplicates import near_duplicate_vectors
-from trialworks.llm.near_duplicates import near_duplicates
+from trialworks.llm.near_duplicates import near_duplicates, shared_counts
 
 DOCUMENTS = "doc_id long, text string, node string"
 
@@ -58,6 +58,27 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_links_among_texts_that_share_a_passage(spark):
+    draw = random.Random(8)
+
+    def words(n: int) -> list[str]:
+        return [f"w{draw.randrange(10**6)}" for _ in range(n)]
+
+    # All texts overlap by 0.79; i and i + 600 by 0.81 for the first eight.
+    passage, more = words(240), [words(3) for _ in range(8)]
+    rows = [(i, " ".join(passage + (more[i % 600] + words(29) if i % 600 < 8 else words(32))), "") for i in range(1200)]
+    found = near_duplicates(spark.createDataFrame(rows, DOCUMENTS)).where("not kept").collect()
+    assert sorted((r.component_id, r.doc_id) for r in found) == [(i, i + 600) for i in range(8)]
+
+
+def test_shared_counts_equal_those_of_sets():
+    draw = np.random.default_rng(4)
+    sets = [np.unique(draw.integers(0, 90, n) ** 2).astype(np.uint64) for n in draw.integers(0, 60, 70)]
+    found = shared_counts(sets)
+    for i, j in itertools.combinations(range(len(sets)), 2):
+        assert found[i, j] == len(np.intersect1d(sets[i], sets[j]))
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = "the same words stand here again"
     rows = [(3, text, ""), (3, text, ""), (2, text, ""), (None, text, ""), (None, None, "")]

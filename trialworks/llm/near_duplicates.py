@@ -11,8 +11,10 @@ Groups of copies can be large, so the pairs of a table bucket are never listed.
 with equal sets are merged first. Then each member of a bucket is compared with the bucket's
 first member and with the one before it. Links found merge documents into groups, and the
 buckets in which several groups still meet are searched again, with other members standing
-for each group, until a round finds no further link. What can be missed is a document whose
-only link is a borderline one to a single member of a group of many hundreds.
+for each group, until a round finds no further link. Documents that share a long passage but
+are no near copies still meet in many buckets then. There every member is compared with all
+members of other groups, in parts of bounded size, each against each, so that no pair that
+shares a bucket stays untested unless links already join it.
 """
 
 from __future__ import annotations
@@ -35,6 +37,11 @@ SIMILARITY = 0.8
 BANDS = 9
 # Members compared with one copy of their bucket's first text; larger groups are split.
 COMPARED_TOGETHER = 500
+# Larger buckets are searched in parts of so many characters; each text counts as TEXT_CHARS more.
+PART_CHARS = 2_000_000
+TEXT_CHARS = 2_000
+# Shingles that more texts hold are counted by matrix products, the others pair by pair.
+FEW_TEXTS = 16
 FACTORS = np.random.default_rng(20).integers(0, 1 << 63, 4 * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -173,6 +180,81 @@ def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(both) - common)
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles sets ``i < j`` share, in row ``i`` and column ``j``; the rest means nothing."""
+    found, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(found, kind="stable")
+    owner, (_, column, holders) = owner[order], np.unique(found[order], return_inverse=True, return_counts=True)
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    many = holders[column] > FEW_TEXTS
+    places, rows = np.unique(column[many], return_inverse=True)[1], owner[many]
+    for start in range(0, int(places.max(initial=-1)) + 1, 2048):
+        low, high = np.searchsorted(places, [start, start + 2048])
+        held = np.zeros((len(sets), 2048), np.float32)
+        held[rows[low:high], places[low:high] - start] = 1
+        shared += held @ held.T
+    column, owner = column[~many], owner[~many]
+    for step in range(1, FEW_TEXTS):
+        same = column[step:] == column[:-step]
+        np.add.at(shared, (owner[:-step][same], owner[step:][same]), 1)
+    return shared
+
+
+def remaining_links(
+    texts: DataFrame, entries: DataFrame, similarity: float = SIMILARITY, length: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Links ``(a, b)`` that join all groups with linked members in a common bucket.
+
+    ``entries`` has ``(key, node, label)``; nodes of one label are joined already. Buckets of up
+    to three members are left out: there the first search has compared all pairs.
+    """
+    percent = round(similarity * 100)
+    mixed = entries.groupBy("key").agg(
+        F.count_distinct("node").alias("n"), F.min("label").alias("least"), F.max("label").alias("most")
+    )
+    sizes = texts.groupBy(F.col("doc_id").alias("node")).agg(F.sum(F.length("text") + TEXT_CHARS).alias("chars"))
+    in_order = Window.partitionBy("key").orderBy("label", "node")
+    placed = saved(
+        entries.join(mixed.where("n > 3 and least < most").select("key"), "key", "left_semi")
+        .distinct()
+        .join(sizes, "node")
+        .select("key", "node", "label", F.floor(F.sum("chars").over(in_order) / PART_CHARS).alias("part")),
+        "bucket-parts",
+    )
+    parts = placed.groupBy("key", "part").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    meetings = (
+        parts.toDF("key", "low", "least", "most")
+        .join(parts.toDF("key", "high", "other_least", "other_most"), "key")
+        .where("low <= high and least(least, other_least) < greatest(most, other_most)")
+        .select("key", "low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("part"))
+    )
+
+    def compare(part: pa.Table) -> pa.Table:
+        labels = part.column("label").to_numpy()
+        sets = list(sets_of(part.column("text").combine_chunks().cast(pa.binary()), WordTable(word_hashes), length))
+        sizes, shared = np.array([len(s) for s in sets]), shared_counts(sets)
+        i, j = np.nonzero(np.triu(shared, 1))
+        common = shared[i, j].astype(np.int64)
+        linked = (100 * common >= percent * (sizes[i] + sizes[j] - common)) & (labels[i] != labels[j])
+        above: dict[int, int] = {}
+        for a, b in np.unique(np.stack([labels[i[linked]], labels[j[linked]]], axis=1), axis=0).tolist():
+            while a in above:
+                a = above[a]
+            while b in above:
+                b = above[b]
+            if a != b:
+                above[max(a, b)] = min(a, b)
+        return pa.table({"a": pa.array(above.values(), pa.int64()), "b": pa.array(above.keys(), pa.int64())})
+
+    return (
+        texts.select(F.col("doc_id").alias("node"), "text")
+        .join(placed.join(meetings, ["key", "part"]), "node")
+        .select("key", "low", "high", "label", "text")
+        .groupBy("key", "low", "high")
+        .applyInArrow(compare, "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, length: int = SHINGLE_WORDS) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
@@ -191,7 +273,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, length: int
     texts = docs.select("doc_id", "text").join(crowded.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
     texts = saved(texts, "compared-texts")
     pairs = saved(_pairs_in_buckets(crowded, ["key"], F.col("node")), "pairs")
-    links, tried, searched = None, pairs, 1
+    links, tried, searched, labelled = None, pairs, 1, crowded
     while not pairs.isEmpty():
         found = saved(confirmed_links(texts, pairs, similarity, length), "links")
         links = found if links is None else links.unionByName(found)
@@ -199,24 +281,23 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, length: int
             break
         nodes = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node")))
         labels = saved(connected_components(nodes, links.toDF("src", "dst")), "labels")
+        labelled = crowded.drop("label").join(labels, "node", "left")
+        labelled = labelled.select("key", "node", F.coalesce("component", "node").alias("label"))
         # Members meet others in each table and round, and a further band, which differs between
         # tables, brings the most similar ones of a bucket together.
         shuffled = F.xxhash64(F.lit(searched), "key", "node")
-        closer = (
-            crowded.drop("label")
-            .join(labels, "node", "left")
-            .join(classes.select("node", "bands"), "node")
-            .select(
-                "key",
-                "node",
-                F.coalesce("component", "node").alias("label"),
-                F.get("bands", F.pmod(F.col("key") + searched, F.lit(2 * BANDS))).alias("band"),
-            )
+        closer = labelled.join(classes.select("node", "bands"), "node").select(
+            "key",
+            "node",
+            "label",
+            F.get("bands", F.pmod(F.col("key") + searched, F.lit(2 * BANDS))).alias("band"),
         )
         pairs = saved(
             _pairs_in_buckets(closer, ["key", "band"], shuffled).join(tried, ["a", "b"], "left_anti"), "pairs"
         )
         tried, searched = tried.unionByName(pairs), searched + 1
+    if links is not None:
+        links = links.unionByName(saved(remaining_links(texts, labelled, similarity, length), "remaining-links"))
     return _with_components(sets, filled, classes, links)
 
 

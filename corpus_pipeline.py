@@ -14,6 +14,9 @@ from trialworks.llm.pretokens import read_vocabulary
 from trialworks.llm.tables import DOCUMENT_COLUMNS, saved
 from trialworks.sources.tables import read_table
 
+# Words in a row that near-duplicate documents are compared by.
+SHINGLE_WORDS = 5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leaves out documents that score as toxic."""
@@ -29,7 +32,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    left = _without(docs, near_duplicates.near_duplicates(docs).where(~F.col("kept")))
+    left = _without(docs, near_duplicates.near_duplicates(docs, length=SHINGLE_WORDS).where(~F.col("kept")))
     # Rows that share an id are one document; rows without one cannot be told to be copies.
     return left.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(left.where("doc_id is null"))
 

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from trialworks.llm.language_id import document_languages, identify_languages
+from trialworks.llm.language_id import document_languages, identify_languages, learn_languages
 from trialworks.llm.recurrent import WindowClassifier
 from trialworks.llm.resampling import resample, resampled_documents
 from trialworks.llm.toxicity import document_toxicity, score_toxicity
@@ -53,6 +53,17 @@ def test_languages_of_odd_rows(spark):
     assert identify_languages(docs.limit(0)).count() == 0
 
 
+def test_rare_letters_stay_known_in_large_languages(spark):
+    rows = [("en", "the cat sat on the mat " * 250_000), ("en", "a quiz"), ("fr", "le chat et le chien")]
+    models = learn_languages(spark.createDataFrame(rows, "lang string, text string"))
+    assert {ord(c) for c in "quiz"} <= set(models.grams[0].tolist())
+    # After any context, the probabilities of all letters add up to one.
+    for context in ("   ", " th", " qu", "cat"):
+        start = sum(ord(c) << 16 * (3 - i) for i, c in enumerate(context))
+        after = np.exp(models.score(models.grams[0] + np.uint64(start)).astype(float)).sum(axis=0)
+        assert (after > 0.9).all() and (after < 1.001).all()
+
+
 def test_toxicity_of_held_out_documents(spark, medium_dir):
     truth = read_table(spark, medium_dir, "labels").where("toxic is not null")
     found = document_toxicity(spark, medium_dir).where("held_out").join(truth, "doc_id")

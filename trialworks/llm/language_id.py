@@ -16,10 +16,11 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialworks.llm.tables import saved
@@ -29,7 +30,8 @@ from trialworks.sources.tables import read_table
 ORDER = 4
 UNKNOWN_LANGUAGE = "und"
 NOT_LETTERS = re.compile(r"[^\w\n]|[\d_]")
-# N-grams below this share of a language's letters are left out: at most 2 million stay per language.
+# Three and four characters seen less often than the root of this share of a language's letters
+# get no probability of their own; how many have one grows with the input.
 LEAST_SHARE = 5e-7
 REJECTED_SHARE = 0.001
 
@@ -128,36 +130,51 @@ class LanguageModels:
         return out
 
 
-def fit_models(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
-    """Interpolated Kneser-Ney models from ``(grams, n)`` of the longest n-grams per language."""
-    languages = sorted(counts)
-    by_length = []  # per length: per language (grams, counts)
-    current = {lang: _summed(*counts[lang]) for lang in languages}
+def count_levels(counted: DataFrame) -> DataFrame:
+    """``(lang, length, gram, n, total, discount)`` from ``(lang, gram, n)`` of the longest n-grams.
+
+    Shorter n-grams count how many different characters come before them. ``total`` is the sum
+    of ``n`` over all n-grams with the same context and ``discount`` belongs to language and
+    length; both are taken before rare n-grams are left out.
+    """
+    letters = counted.groupBy("lang").agg(F.sqrt(F.sum("n") * LEAST_SHARE).alias("least"))
+    level, levels = counted.select("lang", "gram", "n", F.col("n").alias("seen")), []
     for length in range(ORDER, 0, -1):
-        by_length.insert(0, current)
-        # Shorter n-grams count how many different characters come before them.
-        current = {
-            lang: _summed(_masked(grams, length - 1), np.ones(len(grams), np.int64))
-            for lang, (grams, _) in current.items()
-        }
-    letters = len(np.unique(np.concatenate([g for g, _ in by_length[0].values()])))
-    models = LanguageModels(languages, [], [], [], [], -float(np.log(letters + 1)))
-    for length, level in enumerate(by_length, start=1):
-        grams = np.unique(np.concatenate([g for g, _ in level.values()]))
+        once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+        discount = F.least(F.greatest(once / F.greatest(once + 2 * twice, F.lit(1)), F.lit(0.1)), F.lit(0.9))
+        context = Window.partitionBy("lang", F.shiftrightunsigned("gram", 16))
+        levels.append(
+            level.withColumn("total", F.sum("n").over(context))
+            .join(F.broadcast(letters), "lang")
+            .where((F.lit(length) <= 2) | (F.col("seen") >= F.col("least")))
+            .join(F.broadcast(level.groupBy("lang").agg(discount.alias("discount"))), "lang")
+            .select("lang", F.lit(length).alias("length"), "gram", "n", "total", "discount")
+        )
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << 16 * (length - 1)) - 1))
+        level = level.groupBy("lang", shorter.alias("gram")).agg(F.count("*").alias("n"), F.sum("seen").alias("seen"))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def fit_models(rows: pa.Table) -> LanguageModels:
+    """Interpolated Kneser-Ney models from the rows of :func:`count_levels`.
+
+    What n-grams without a row would get goes to the shorter context.
+    """
+    languages, lang = np.unique(rows["lang"].to_numpy(), return_inverse=True)
+    lengths, keys = rows["length"].to_numpy(), rows["gram"].to_numpy().view(np.uint64)
+    shares = (rows["n"].to_numpy() - rows["discount"].to_numpy()) / rows["total"].to_numpy()
+    letters = len(np.unique(keys[lengths == 1]))
+    models = LanguageModels(languages.tolist(), [], [], [], [], -float(np.log(letters + 1)))
+    for length in range(1, ORDER + 1):
+        grams = np.unique(keys[lengths == length])
         contexts = np.unique(grams >> np.uint64(16))
         context_of = np.searchsorted(contexts, grams >> np.uint64(16))
         shorter = np.exp(models.score(grams, length - 1).astype(np.float64))
         probs, backoffs = np.empty((len(grams), len(languages))), np.ones((len(contexts), len(languages)))
-        for j, lang in enumerate(languages):
-            n = np.zeros(len(grams))
-            n[np.searchsorted(grams, level[lang][0])] = level[lang][1]
-            once, twice = (n == 1).sum(), (n == 2).sum()
-            discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-            total = np.bincount(context_of, n, len(contexts))
-            kinds = np.bincount(context_of, n > 0, len(contexts))
-            seen = total > 0
-            backoffs[seen, j] = discount * kinds[seen] / total[seen]
-            own = np.maximum(n - discount, 0) / np.maximum(total, 1)[context_of]
+        for j in range(len(languages)):
+            mine, own = (lengths == length) & (lang == j), np.zeros(len(grams))
+            own[np.searchsorted(grams, keys[mine])] = shares[mine]
+            backoffs[:, j] -= np.bincount(context_of, own, len(contexts))
             probs[:, j] = own + backoffs[context_of, j] * shorter[:, j]
         models.grams.append(grams)
         models.log_probs.append(np.log(probs).astype(np.float32))
@@ -168,11 +185,8 @@ def fit_models(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageMode
 
 def learn_languages(docs: DataFrame) -> LanguageModels | None:
     """Models of all languages named in ``docs`` ``(lang, text)``; None if there is no letter."""
-    counted = saved(count_grams(docs.where("lang is not null")), "letter-grams")
-    least = counted.groupBy("lang").agg((F.sum("n") * LEAST_SHARE).alias("least"))
-    rows = counted.join(F.broadcast(least), "lang").where("n >= least").select("lang", "gram", "n").toArrow()
-    langs, grams, n = rows["lang"].to_numpy(), rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-    return fit_models({lang: (grams[langs == lang], n[langs == lang]) for lang in np.unique(langs)}) if len(n) else None
+    rows = count_levels(saved(count_grams(docs.where("lang is not null")), "letter-grams")).toArrow()
+    return fit_models(rows) if len(rows) else None
 
 
 def score_languages(docs: DataFrame, models: LanguageModels | None) -> DataFrame:

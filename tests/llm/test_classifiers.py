@@ -96,6 +96,17 @@ def test_good_documents_are_drawn(spark, medium_dir):
     assert rates[1] > 0.98 and rates[0] < 0.3
 
 
+def test_wrong_labels_do_not_keep_all(spark):
+    # Made up for this test: one in twenty texts labelled good is of the bad kind.
+    draw = random.Random(9)
+    kinds = [i % 2 == 0 and i % 40 != 0 for i in range(1200)]
+    rows = [(i, " ".join(draw.choices("abcdefgh" if k else "qrstuvwx", k=40)), None, "") for i, k in enumerate(kinds)]
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(1200)], "doc_id long, quality int")
+    kept = {r.doc_id for r in resample(spark.createDataFrame(rows, DOCUMENTS), labels).where("kept").collect()}
+    assert sum(i in kept for i, k in enumerate(kinds) if k) > 0.9 * sum(kinds)
+    assert sum(i in kept for i, k in enumerate(kinds) if not k) < 0.1 * len(kinds)
+
+
 def test_resampling_without_labels_keeps_all(spark):
     docs = spark.createDataFrame([(1, "a b", None, ""), (1, "a b", None, ""), (None, None, None, "")], DOCUMENTS)
     labels = spark.createDataFrame([], "doc_id long, quality int")

@@ -8,7 +8,8 @@ proportion to their weights.
 
 Weights are averages per n-gram, so that a document's length does not decide. The number
 drawn is the number of documents whose ratio lies above a cut, set just below the labelled
-good documents that the target model has not seen; documents are only exchanged by chance
+good documents that the target model has not seen, or where these and the bad ones are told
+apart best if they overlap; documents are only exchanged by chance
 where the models cannot tell them apart.
 """
 
@@ -137,6 +138,18 @@ def largest_from(df: DataFrame, column: str, k: int) -> float:
         low, high = found.low, found.high
 
 
+def cut_between(good: np.ndarray, bad: np.ndarray) -> float:
+    """The least weight to keep, from the percentiles 0 to 100 of good and bad documents.
+
+    If the lowest good ones reach down to the middle of the bad ones, it is the weight at which
+    the shares of good documents below and of bad ones above add up to the least.
+    """
+    if good[1] > bad[50]:
+        return float(good[1] - MARGIN * (good[1] - bad[50]))
+    cuts = np.sort(np.concatenate([good, bad]))
+    return float(cuts[np.argmin(np.searchsorted(np.sort(good), cuts) - np.searchsorted(np.sort(bad), cuts))])
+
+
 def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     """``(doc_id, log_weight, kept)`` for every row of ``docs``.
 
@@ -150,12 +163,11 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     weighed = saved(with_log_weight(labelled, log_ratio), "log-weights")
     held_out = weighed.where(~fitting & F.col("label").isNotNull())
     good, bad = held_out.agg(
-        F.percentile(F.when(F.col("label") == 1, F.col("log_weight")), 0.01),
-        F.percentile(F.when(F.col("label") == 0, F.col("log_weight")), 0.5),
+        *(F.percentile(F.when(F.col("label") == kind, F.col("log_weight")), [i / 100 for i in range(101)]) for kind in (1, 0))
     ).first()
-    if good is None or bad is None or good <= bad:
+    if good is None or bad is None:
         return weighed.select("doc_id", "log_weight", F.lit(True).alias("kept"))
-    cut = good - MARGIN * (good - bad)
+    cut = cut_between(np.array(good), np.array(bad))
     # Gumbel noise from the document's own hash: the same draw in every run.
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     drawn = weighed.withColumn("__key", F.col("log_weight") * SHARPNESS - F.log(-F.log(uniform)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trialworks.llm.language_id import document_languages, identify_languages, learn_languages
 from trialworks.llm.recurrent import WindowClassifier
-from trialworks.llm.resampling import resample, resampled_documents
+from trialworks.llm.resampling import BUCKETS, resample, resampled_documents, with_log_weight
 from trialworks.llm.toxicity import document_toxicity, score_toxicity
 from trialworks.sources.tables import read_table
 
@@ -96,6 +96,14 @@ def test_good_documents_are_drawn(spark, medium_dir):
     assert rates[1] > 0.98 and rates[0] < 0.3
 
 
+def test_texts_without_blanks_are_read_to_their_end(spark):
+    rows = [(1, "a,b,c,d,e,f", None), (2, "a,b,c,d,e,g", None), (3, "a , b\n,c,d , e,f", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    ratios = np.random.default_rng(1).standard_normal(BUCKETS).astype(np.float32)
+    found = {r.doc_id: r.log_weight for r in with_log_weight(docs, ratios).collect()}
+    assert found[1] == found[3] != found[2]
+
+
 def test_wrong_labels_do_not_keep_all(spark):
     # Made up for this test: one in twenty texts labelled good is of the bad kind.
     draw = random.Random(9)

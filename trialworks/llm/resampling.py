@@ -30,9 +30,8 @@ from trialworks.llm.words import WordTable, text_groups
 from trialworks.sources.tables import read_table
 
 BUCKETS = 1 << 16
-TOKEN = re.compile(rb"[a-z0-9_\x80-\xff]+|[^a-z0-9_\x80-\xff]+")
-# Parts of a word that are counted; longer ones (rows of symbols, addresses) count their start.
-PARTS = 4
+# Runs of letters and runs of symbols, without white space.
+TOKEN = re.compile(rb"[a-z0-9_\x80-\xff]+|[^a-z0-9_\x80-\xff\x20\x09-\x0D]+")
 # Added to observed and expected counts of an n-gram.
 PRIOR = 4.0
 # The cut lies this share of the way from the lowest good documents to the middle of the bad ones.
@@ -42,18 +41,16 @@ SHARPNESS = 200.0
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_parts(words: list[bytes]) -> np.ndarray:
-    """Hashes of the letter and symbol runs of each word, ``PARTS`` columns, 0 where there are none."""
-    hashes = np.zeros((len(words), PARTS), np.uint64)
-    for i, word in enumerate(words):
-        for j, part in enumerate(TOKEN.findall(word)[:PARTS]):
-            hashes[i, j] = xxhash.xxh3_64_intdigest(part) | 1
-    return hashes
+def token_hashes(tokens: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
 
 
-def ngram_buckets(parts: np.ndarray) -> np.ndarray:
-    """The buckets of all tokens and all pairs of neighbours of one text."""
-    tokens = parts[parts != 0]
+def tokens_of(text: bytes) -> list[bytes]:
+    return TOKEN.findall(text.lower())
+
+
+def ngram_buckets(tokens: np.ndarray) -> np.ndarray:
+    """The buckets of all tokens and all pairs of neighbours of one text, given their hashes."""
     pairs = (tokens[:-1] * MIX + tokens[1:]) * MIX
     return (np.concatenate([tokens * MIX, pairs]) >> np.uint64(48)).astype(np.int64)
 
@@ -66,7 +63,7 @@ def fit_log_ratio(docs: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, raw, target = WordTable(word_parts), np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        words, raw, target = WordTable(token_hashes), np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for batch in batches:
             texts, fits = batch.column("text").cast(pa.binary()), batch.column("fits").to_pylist()
             for found, fit in zip(_buckets_of(texts, words), fits):
@@ -94,7 +91,7 @@ def fit_log_ratio(docs: DataFrame) -> np.ndarray:
 
 def _buckets_of(texts: pa.Array, words: WordTable) -> Iterator[np.ndarray]:
     for first, last in text_groups(texts):
-        ids, starts = words.read(texts.slice(first, last - first).to_pylist())
+        ids, starts = words.read(texts.slice(first, last - first).to_pylist(), tokens_of)
         for start, end in zip(starts[:-1], starts[1:]):
             yield ngram_buckets(words.values[ids[start:end]])
 
@@ -104,7 +101,7 @@ def with_log_weight(docs: DataFrame, log_ratio: np.ndarray) -> DataFrame:
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratio)  # BUCKETS numbers
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTable(word_parts)
+        words = WordTable(token_hashes)
         for batch in batches:
             found = _buckets_of(batch.column("text").cast(pa.binary()), words)
             weights = [float(ratios.value[b].mean()) if len(b) else 0.0 for b in found]

@@ -109,3 +109,16 @@ def test_fingerprints_follow_shared_text(spark):
     assert found[13].near_edited == 0 and found[13].near_next is None
     # Half of the words are shared with the edited text: a third of both texts' anchors together.
     assert all(0.1 < found[i].near_edited < 0.6 and found[i].near_next < 0.1 for i in range(1, 6))
+
+
+def test_short_passages_shared_by_long_texts_are_found(spark):
+    draw = random.Random(3)
+    passage = [f"p{i}" for i in range(100)]
+    one, other = ([f"w{draw.randrange(10**9)}" for _ in range(20_000)] for _ in range(2))
+    one[5_000:5_100], other[12_000:12_100] = passage, passage
+    schema = "doc_id long, text string, edited_text string, next_doc_id long"
+    found = compare_versions(spark.createDataFrame([(1, " ".join(one), " ".join(other), None)], schema)).first()
+    assert found.near_edited > 0
+    places = {a.hash: a.word for a in found.anchors}
+    shifts = [a.word - places[a.hash] for a in found.edited_anchors if a.hash in places]
+    assert shifts.count(7_000) > 40

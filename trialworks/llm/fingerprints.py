@@ -3,8 +3,9 @@
 Every run of ``K`` words is looked at by itself: it is an anchor when the smallest hash of
 its words lies at its first or last word. Which runs are anchors depends on nothing outside
 them, so an edit moves only the anchors that touch it, and text shared by two documents
-gives the same anchors wherever it stands. The fingerprint keeps the ``SKETCH`` smallest
-anchor hashes in order, a fixed-size sample whose overlap estimates that of all anchors.
+gives the same anchors wherever it stands. All anchors are kept with their places, so that
+shared passages of any length can be found and aligned. The fingerprint is a short digest of
+them: the ``SKETCH`` smallest hashes in order.
 
 Built from DataFrame operations only.
 """
@@ -21,7 +22,9 @@ SKETCH = 64
 
 
 def with_anchors(df: DataFrame, text: str, into: str) -> DataFrame:
-    """Adds ``into``: the smallest distinct anchor hashes (array of int) of column ``text``.
+    """Adds ``into``: the anchors of column ``text`` in order, as ``(word, hash)``.
+
+    ``word`` is the place of an anchor's first word, counted from 0.
 
     A null text counts as empty. A text without anchors (fewer than ``K`` words, or none that
     qualifies) has one: the hash of all its words, so equal texts always match and texts
@@ -32,24 +35,22 @@ def with_anchors(df: DataFrame, text: str, into: str) -> DataFrame:
 
     def anchor(first: Column, i: Column) -> Column:
         middle, last = F.get("__h", i + 1), F.get("__h", i + 2)
-        return F.when((middle >= first) | (middle >= last), F.hash(first, middle, last))
+        return F.when((middle >= first) | (middle >= last), F.struct(i.alias("word"), F.hash(first, middle, last).alias("hash")))
 
     found = hashed.withColumn("__a", F.array_compact(F.transform("__h", anchor)))
-    smallest = F.slice(F.sort_array(F.array_distinct("__a")), 1, SKETCH)
-    return found.withColumn(into, F.when(F.size("__a") > 0, smallest).otherwise(F.array(F.hash("__h")))).drop(
-        "__h", "__a"
-    )
+    whole = F.array(F.struct(F.lit(0).alias("word"), F.hash("__h").alias("hash")))
+    return found.withColumn(into, F.when(F.size("__a") > 0, F.col("__a")).otherwise(whole)).drop("__h", "__a")
 
 
-def likeness(a: str, b: str) -> Column:
-    """0 to 1: the share of the smallest anchors of both texts together that both have."""
-    both = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    return F.size(F.array_intersect(both, F.array_intersect(a, b))) / F.size(both)
+def likeness(a: Column, b: Column) -> Column:
+    """0 to 1: the share of the distinct anchor hashes of both texts together that both have."""
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def as_text(anchors: str) -> Column:
-    """Anchor hashes as one string of eight hex digits each."""
-    return F.array_join(F.transform(anchors, lambda h: F.lpad(F.hex(h.bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
+def digest(hashes: Column) -> Column:
+    """The smallest distinct anchor hashes as one string of eight hex digits each."""
+    smallest = F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
+    return F.array_join(F.transform(smallest, lambda h: F.lpad(F.hex(h.bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
 
 
 def compare_versions(versions: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def compare_versions(versions: DataFrame) -> DataFrame:
 
     ``versions`` has ``(doc_id, text, edited_text, next_doc_id)`` with unique ids. Returns
     ``(doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
-    near_next)``; ``near_next`` compares with the document ``next_doc_id``, and is null when
+    near_next, anchors, edited_anchors)``; ``near_next`` compares with the document ``next_doc_id``, and is null when
     there is none.
     """
     text = versions.withColumn("n_chars", F.length(F.coalesce("text", F.lit(""))).cast("long")).withColumn(
@@ -65,13 +66,15 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     )
     marked = with_anchors(with_anchors(text, "text", "anchors"), "edited_text", "edited_anchors")
     marked = saved(marked.drop("text", "edited_text"), "fingerprints")
-    following = marked.select(F.col("doc_id").alias("next_doc_id"), F.col("anchors").alias("next_anchors"))
+    following = marked.select(F.col("doc_id").alias("next_doc_id"), F.col("anchors.hash").alias("next_hashes"))
     return marked.join(following, "next_doc_id", "left").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        as_text("anchors").alias("fingerprint"),
-        as_text("edited_anchors").alias("edited_fingerprint"),
-        likeness("anchors", "edited_anchors").alias("near_edited"),
-        likeness("anchors", "next_anchors").alias("near_next"),
+        digest(F.col("anchors.hash")).alias("fingerprint"),
+        digest(F.col("edited_anchors.hash")).alias("edited_fingerprint"),
+        likeness(F.col("anchors.hash"), F.col("edited_anchors.hash")).alias("near_edited"),
+        likeness(F.col("anchors.hash"), F.col("next_hashes")).alias("near_next"),
+        "anchors",
+        "edited_anchors",
     )

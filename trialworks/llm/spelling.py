@@ -36,7 +36,7 @@ _LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 
 def lower_ascii(word: str) -> str:
     """A-Z in lower case; other letters stay."""
-    return word.translate(_LOWER)
+    return word.lower() if word.isascii() else word.translate(_LOWER)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,40 +94,51 @@ def _halved(side: DataFrame) -> DataFrame:
 def near_pairs(words: DataFrame) -> DataFrame:
     """``(word, near, near_n)`` for all words ``(word, n)`` that differ by exactly one edit.
 
-    Both directions are returned. Words are distinct and not null.
+    Both directions are returned. Words are distinct and not null. Of two words, the longer one
+    looks for the chunks of the other.
     """
     whole = {"low": F.lit(0), "high": F.col("length"), "key": F.lit(0).cast("long")}
     chunks = words.select("word", "n", F.length("word").alias("length"), F.lit(0).alias("moved")).withColumns(whole)
-    places = words.select("word", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("moved"))
+    places = words.select("word", "n", F.explode(F.array(F.lit(0), F.lit(1))).alias("moved"))
     places = places.withColumn("length", F.length("word") - F.col("moved")).withColumns(whole)
 
     found = None
     while True:
         chunks = saved(_halved(chunks), "spelling-chunks")
         places = saved(_halved(places), "spelling-places")
+        width = (F.col("high") - F.col("low")).alias("width")
         sizes = (
-            chunks.groupBy("key")
-            .agg(F.count("*").alias("n_chunks"), F.max(F.col("high") - F.col("low")).alias("width"))
-            .join(places.groupBy("key").agg(F.count("*").alias("n_places")), "key")
+            chunks.select("key", width, F.lit(1).alias("chunk"), F.lit(0).alias("place"))
+            .unionByName(places.select("key", width, F.lit(0).alias("chunk"), F.lit(1).alias("place")))
+            .groupBy("key")
+            .agg(F.sum("chunk").alias("n_chunks"), F.sum("place").alias("n_places"), F.max("width").alias("width"))
+            .where("n_chunks > 0 and n_places > 0")
         )
         crowded = (F.least("n_chunks", "n_places") > PARTNERS) & (F.col("width") > 1)
         sizes = saved(sizes.select("key", crowded.alias("crowded")), "spelling-sizes")
 
         small = sizes.where(~F.col("crowded")).select("key")
         met = (
-            places.select("key", "word")
+            places.select("key", "word", "n", "moved")
             .join(small, "key")
             .join(chunks.select("key", F.col("word").alias("near"), F.col("n").alias("near_n")), "key")
-            .where(F.levenshtein("word", "near", 1) == 1)
-            .select("word", "near", "near_n")
+            .where(((F.col("moved") == 1) | (F.col("word") < F.col("near"))) & (F.levenshtein("word", "near", 1) == 1))
+            .select("word", "n", "near", "near_n")
         )
         found = met if found is None else found.unionByName(met)
         large = sizes.where("crowded").select("key")
         if large.isEmpty():
-            # A pair can share both chunks, as in 'aab' and 'aaab'.
-            return found.distinct()
+            break
         chunks = chunks.join(large, "key")
         places = places.join(large, "key")
+    # A pair can share both chunks, as in 'aab' and 'aaab'.
+    both_ways = F.inline(
+        F.array(
+            F.struct(F.col("word").alias("word"), F.col("near").alias("near"), F.col("near_n").alias("near_n")),
+            F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")),
+        )
+    )
+    return found.distinct().select(both_ways)
 
 
 def with_roots(forms: DataFrame) -> DataFrame:

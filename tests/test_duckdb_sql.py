@@ -17,11 +17,12 @@ from trialworks.plans import (
     penalty_reports,
     quality_reports,
     registry_history,
+    rejoined,
     trial_reports,
     trials,
 )
 
-MODULES = [trials, penalties, trial_reports, penalty_reports, quality_reports, file_audit, registry_history]
+MODULES = [trials, penalties, trial_reports, penalty_reports, quality_reports, file_audit, registry_history, rejoined]
 CASES = [
     (module, name[: -len("_SQL")].lower())
     for module in MODULES

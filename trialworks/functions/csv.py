@@ -24,6 +24,9 @@ _RAW_FIELD = r',("(?:[^"]++|"")*+(?:"|$)[^,]*|[^,]*)'
 # A raw field that starts with a quote: inner text, then whatever follows the closing quote.
 _QUOTED = r'^"((?:[^"]++|"")*+)"?([\s\S]*)$'
 
+# A raw field whose opening quote is still open at its end.
+_OPEN = r'^"(?:[^"]++|"")*+\z'
+
 
 def _unquote(raw: Column) -> Column:
     inner = F.regexp_extract(raw, _QUOTED, 1)
@@ -33,8 +36,17 @@ def _unquote(raw: Column) -> Column:
     ).otherwise(raw)
 
 
+def raw_csv_fields(c: ColumnLike) -> Column:
+    """The fields of a CSV line as they are written, quotes included; '' gives one empty field."""
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(_RAW_FIELD), F.lit(1))
+
+
+def ends_in_open_quote(raw: ColumnLike) -> Column:
+    """Whether the last of the raw fields starts with a quote that is never closed."""
+    return F.element_at(_col(raw), -1).rlike(_OPEN)
+
+
 def csv_fields(c: ColumnLike) -> Column:
     """The unquoted fields of a CSV line as ``array<string>``; '' gives an empty array."""
     c = _col(c)
-    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_RAW_FIELD), F.lit(1))
-    return F.when(c == "", F.array().cast("array<string>")).otherwise(F.transform(raw, _unquote))
+    return F.when(c == "", F.array().cast("array<string>")).otherwise(F.transform(raw_csv_fields(c), _unquote))

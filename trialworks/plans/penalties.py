@@ -78,7 +78,8 @@ def malformed_penalty_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return malformed_penalty_lines_from_lines(read_table(spark, tables_dir, PENALTY_LINES))
 
 
-def _penalty_select_list(fill: bool) -> str:
+def penalty_select_list() -> str:
+    """DuckDB select list that names the fields ``f`` of a record and reformats its date."""
     cols = []
     for i, name in enumerate(PENALTY_COLUMNS, start=1):
         c = f"f[{i}]"
@@ -88,7 +89,8 @@ def _penalty_select_list(fill: bool) -> str:
     return ",\n    ".join(cols)
 
 
-def _penalty_fill_list() -> str:
+def penalty_fill_list() -> str:
+    """DuckDB select list that marks blanks in the optional columns."""
     return ",\n    ".join(
         f"CASE WHEN {c} = '' THEN 'None' ELSE {c} END AS {c}" if c in PENALTY_FILLED_COLUMNS else c
         for c in PENALTY_COLUMNS
@@ -123,12 +125,12 @@ p_parsed AS (
                 ELSE x END) END AS f
   FROM p_flagged_lines WHERE NOT is_header
 ),
-""" + "p_records AS (\n  SELECT source_file, line_no,\n    " + _penalty_select_list(fill=False) + """
+""" + "p_records AS (\n  SELECT source_file, line_no,\n    " + penalty_select_list() + """
   FROM p_parsed WHERE len(f) = 34
 ),
 clean_penalties AS (
   SELECT source_file, line_no,
-    """ + _penalty_fill_list() + """
+    """ + penalty_fill_list() + """
   FROM p_records
 )
 """

@@ -8,11 +8,13 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
 from trialworks.plans import (
     file_audit,
+    mentions,
     penalties,
     penalty_reports,
     quality_reports,
@@ -22,7 +24,7 @@ from trialworks.plans import (
     trials,
 )
 
-MODULES = [trials, penalties, trial_reports, penalty_reports, quality_reports, file_audit, registry_history, rejoined]
+MODULES = [trials, penalties, trial_reports, penalty_reports, quality_reports, file_audit, registry_history, rejoined, mentions]
 CASES = [
     (module, name[: -len("_SQL")].lower())
     for module in MODULES
@@ -39,6 +41,8 @@ ORDERED = {
 def _cell(x):
     if x is None:
         return None
+    if isinstance(x, (list, np.ndarray)):
+        return tuple(_cell(v) for v in x)
     if isinstance(x, pd.Timestamp):
         x = x.to_pydatetime()
     if isinstance(x, datetime.datetime):
@@ -56,7 +60,8 @@ def _cell(x):
 
 
 def _rows(df: pd.DataFrame) -> list[tuple]:
-    df = df.astype(object).where(pd.notna(df), None)
+    df = df.astype(object)
+    df = df.where(df.map(lambda x: not pd.api.types.is_scalar(x) or pd.notna(x)), None)
     return [tuple(_cell(v) for v in r) for r in df.itertuples(index=False)]
 
 

@@ -14,6 +14,7 @@ import pytest
 
 from trialworks.plans import (
     file_audit,
+    lost_studies,
     mentions,
     penalties,
     penalty_reports,
@@ -24,7 +25,7 @@ from trialworks.plans import (
     trials,
 )
 
-MODULES = [trials, penalties, trial_reports, penalty_reports, quality_reports, file_audit, registry_history, rejoined, mentions]
+MODULES = [trials, penalties, trial_reports, penalty_reports, quality_reports, file_audit, registry_history, rejoined, mentions, lost_studies]
 CASES = [
     (module, name[: -len("_SQL")].lower())
     for module in MODULES
@@ -34,7 +35,7 @@ CASES = [
 ORDERED = {
     "study_type_frequency", "top_conditions", "top_non_pharma_sponsors", "completions_per_month",
     "completed_status_per_month", "top_non_pharma_sponsors_normalized", "status_frequency",
-    "completions_by_month_all_years", "top_collaborators", "penalties_per_year", "numbered_trial_lines",
+    "completions_by_month_all_years", "top_collaborators", "penalties_per_year", "numbered_trial_lines", "trials_under_way_per_month",
 }
 
 

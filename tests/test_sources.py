@@ -7,7 +7,7 @@ import os
 import zipfile
 
 from trialworks.plans.archives import clean_archived_trials_from_lines
-from trialworks.sources.archives import archive_errors, archive_lines, read_zipped_lines
+from trialworks.sources.archives import archive_errors, archive_lines, flagged_archive_lines, read_zipped_lines
 from trialworks.sources.text_files import read_text_lines
 from tests.test_trials import CASES, HEADER, case_line
 
@@ -90,7 +90,7 @@ def test_archive_lines_and_errors(spark):
 
 
 def test_clean_archived_trials(spark):
-    clean = clean_archived_trials_from_lines(archive_lines(_archives(spark)))
+    clean = clean_archived_trials_from_lines(flagged_archive_lines(_archives(spark)))
     assert sorted((r.archive_id, r.line_no) for r in clean.collect()) == [(1, i) for i in range(1, 7)]
 
 

@@ -80,3 +80,12 @@ def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
 def year_month(c: ColumnLike) -> Column:
     """The first seven characters of a date text, e.g. '2023-05'."""
     return F.substring(_col(c), 1, 7)
+
+
+def row_digest(cols: list[str]) -> Column:
+    """32 bytes that stand for the values of text columns; NULL equals NULL and no text.
+
+    Each value is hashed with its length, so moving text between columns changes the digest.
+    """
+    values = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in cols]
+    return F.unhex(F.sha2(F.concat(*values), 256))

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialworks.functions.text import row_digest
+
 
 def not_in(left: DataFrame, col: str, right: DataFrame, right_col: str) -> DataFrame:
     """SQL ``left.col NOT IN (SELECT right_col FROM right WHERE right_col IS NOT NULL)``.
@@ -33,6 +35,41 @@ def anti_join_null_safe(left: DataFrame, right: DataFrame, on: list[str]) -> Dat
     return left.join(r, cond, "left_anti")
 
 
+def rows_not_in(df: DataFrame, other: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of ``df`` whose text columns ``cols`` equal no row of ``other``; repeated rows stay.
+
+    NULL equals NULL. Rows meet by digest, so wide rows are compared without being join keys and
+    of ``other`` only digests are shuffled.
+    """
+    known = other.select(row_digest(cols).alias("__digest")).distinct()
+    return df.withColumn("__digest", row_digest(cols)).join(known, "__digest", "left_anti").drop("__digest")
+
+
+def covered_by_key(df: DataFrame, other: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """``(key, n_rows, n_other_rows, covered)`` for each key that both tables have.
+
+    ``covered`` tells whether every row of the key in ``df`` equals some row in ``other`` in the
+    text columns ``cols``, NULL equal to NULL. Equal rows are counted before keys meet, so no
+    pairs are made and a key with many rows stays spread. Rows without a key are left out.
+    """
+    sides = [
+        side.where(F.col(key).isNotNull()).select(
+            key, row_digest(cols).alias("__digest"), F.lit(n).alias("n"), F.lit(1 - n).alias("n_other")
+        )
+        for side, n in ((df, 1), (other, 0))
+    ]
+    rows = union_all(*sides).groupBy(key, "__digest").agg(F.sum("n").alias("n"), F.sum("n_other").alias("n_other"))
+    return (
+        rows.groupBy(key)
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.sum("n_other").alias("n_other_rows"),
+            F.bool_and((F.col("n") == 0) | (F.col("n_other") > 0)).alias("covered"),
+        )
+        .where((F.col("n_rows") > 0) & (F.col("n_other_rows") > 0))
+    )
+
+
 def subtract_rows(df: DataFrame, *others: DataFrame) -> DataFrame:
     """All copies of rows found in any of ``others`` removed (whole-row, NULL-safe)."""
     if not others:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialworks.functions.dates import export_date_of
-from trialworks.plans.trials import TRIAL_CTES, clean_trials
+from trialworks.plans.trials import TRIAL_CTES, clean_trials, typed_trials_from_clean
 from trialworks.sources.tables import TRIAL_LINES, read_table
 from trialworks.schemas import TRIAL_COLUMNS
 
@@ -135,3 +135,55 @@ JOIN (SELECT source_file AS f,
              (epoch_us(arg_min(loaded_at, loaded_at)) - epoch_us(arg_min(file_modified, loaded_at))) / 3600000000.0 AS lag_hours
       FROM trial_lines WHERE line_no = 0 GROUP BY source_file) l
   ON l.f = c.source_file AND l.lag_hours > 168"""
+
+
+def under_way_per_month(trials: DataFrame) -> DataFrame:
+    """``(month, num_under_way, num_started, num_ended)`` from typed trials, in month order.
+
+    Studies are counted by their start and end alone, never month by month: a study under way for
+    years costs two counts. Studies without both dates, or that end before they start, do not
+    count. Each month from the first to the last has a row.
+    """
+    start, end = ((F.year(c) * 12 + F.month(c) - 1).alias("at") for c in ("start", "completion"))
+    events = trials.where(F.col("completion") >= F.col("start")).select(
+        F.inline(
+            F.array(
+                F.struct(start, F.lit(1).alias("started"), F.lit(0).alias("ended")),
+                F.struct(end, F.lit(0).alias("started"), F.lit(1).alias("ended")),
+            )
+        )
+    )
+    months = events.groupBy("at").agg(F.sum("started").alias("started"), F.sum("ended").alias("ended"))
+    # One row per month: at most 120,000, however many studies there are.
+    in_order = Window.orderBy("at")
+    open_after = F.sum(F.col("started") - F.col("ended")).over(in_order)
+    spans = months.select("*", open_after.alias("open_after"), F.lead("at").over(in_order).alias("next"))
+    filled = spans.withColumn("month_at", F.explode(F.sequence("at", F.coalesce(F.col("next") - 1, F.col("at")))))
+    own = F.col("month_at") == F.col("at")
+    num_ended = F.when(own, F.col("ended")).otherwise(0)
+    return filled.select(
+        F.format_string("%04d-%02d", F.expr("month_at div 12"), F.expr("month_at % 12 + 1")).alias("month"),
+        (F.col("open_after") + num_ended).alias("num_under_way"),
+        F.when(own, F.col("started")).otherwise(0).alias("num_started"),
+        num_ended.alias("num_ended"),
+    ).orderBy("month")
+
+
+def trials_under_way_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The studies under way in each month, by the latest row of each study."""
+    return under_way_per_month(typed_trials_from_clean(current_trials(spark, tables_dir)))
+
+
+TRIALS_UNDER_WAY_PER_MONTH_SQL = "WITH current_trials AS (" + CURRENT_TRIALS_SQL + """),
+dated_trials AS (
+  SELECT date_trunc('month', s) AS first_month, date_trunc('month', e) AS last_month
+  FROM (SELECT CASE WHEN regexp_full_match(start, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(start AS DATE) END AS s,
+               CASE WHEN regexp_full_match(completion, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(completion AS DATE) END AS e FROM current_trials)
+  WHERE e >= s
+),
+months AS (
+  SELECT unnest(generate_series(min(first_month), max(last_month), INTERVAL 1 MONTH)) AS m FROM dated_trials
+)
+SELECT strftime(m, '%Y-%m') AS month, count(*) AS num_under_way,
+       count(*) FILTER (first_month = m) AS num_started, count(*) FILTER (last_month = m) AS num_ended
+FROM months JOIN dated_trials ON m BETWEEN first_month AND last_month GROUP BY m ORDER BY m"""

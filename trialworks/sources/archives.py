@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from trialworks.sources.tables import EXPORT_ARCHIVES, read_table
 
-ARCHIVE_LINES_SCHEMA = "archive_id bigint, path string, member string, line_no bigint, value string"
+ARCHIVE_LINES_SCHEMA = (
+    "archive_id bigint, path string, member string, line_no bigint, value string, is_header boolean"
+)
 ARCHIVE_ERRORS_SCHEMA = "archive_id bigint, path string, error string"
 
 # Lines emitted per output batch; keeps Python worker memory flat for large members.
@@ -53,7 +55,7 @@ def _member_lines(zf: zipfile.ZipFile, name: str) -> Iterator[str]:
 
 
 def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    out: dict[str, list] = {k: [] for k in ("archive_id", "path", "member", "line_no", "value")}
+    out: dict[str, list] = {k: [] for k in ("archive_id", "path", "member", "line_no", "value", "is_header")}
 
     def flush() -> pd.DataFrame:
         frame = pd.DataFrame(out)
@@ -69,12 +71,15 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for info in zf.infolist():
                 if info.is_dir():
                     continue
+                header = None
                 for i, line in enumerate(_member_lines(zf, info.filename)):
+                    header = line if i == 0 else header
                     out["archive_id"].append(archive_id)
                     out["path"].append(path)
                     out["member"].append(info.filename)
                     out["line_no"].append(i)
                     out["value"].append(line)
+                    out["is_header"].append(line == header)
                     if len(out["value"]) >= _BATCH_LINES:
                         yield flush()
     if out["value"]:
@@ -91,9 +96,14 @@ def _errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["archive_id", "path", "error"])
 
 
+def flagged_archive_lines(archives: DataFrame) -> DataFrame:
+    """:func:`archive_lines` with ``is_header``: the line equals the first line of its member."""
+    return archives.select("archive_id", "path", "content").mapInPandas(_unpack, ARCHIVE_LINES_SCHEMA)
+
+
 def archive_lines(archives: DataFrame) -> DataFrame:
     """``(archive_id, path, member, line_no, value)`` for every line of every readable archive."""
-    return archives.select("archive_id", "path", "content").mapInPandas(_unpack, ARCHIVE_LINES_SCHEMA)
+    return flagged_archive_lines(archives).drop("is_header")
 
 
 def archive_errors(archives: DataFrame) -> DataFrame:

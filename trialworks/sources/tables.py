@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 TRIAL_LINES = "trial_lines"
 PENALTY_LINES = "penalty_lines"
 EXPORT_ARCHIVES = "export_archives"
+RESENT_ARCHIVES = "resent_archives"
 
 
 def table_path(tables_dir: str, name: str) -> str:

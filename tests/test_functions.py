@@ -78,8 +78,8 @@ def test_export_date_of(spark):
 
 
 def test_safe_double(spark):
-    values = ["97.0", "1200", "-1.0", "n/a", "", "1e3", "1d", "Infinity", ".5", "5.", None]
-    expected = [97.0, 1200.0, -1.0, None, None, 1000.0, None, None, None, None, None]
+    values = ["97.0", "1200", "-1.0", "n/a", "", "1e3", "1d", "Infinity", ".5", "-5.", ".", "1.2.3", None]
+    expected = [97.0, 1200.0, -1.0, None, None, 1000.0, None, None, 0.5, -5.0, None, None, None]
     assert _apply(spark, safe_double, values) == expected
 
 

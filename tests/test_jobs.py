@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import os
-
+import pytest
 from pyspark.sql import functions as F
 
 from trialworks.plans.jobs import merge_current_trials, run_penalty_cleaning, run_trial_cleaning
-from trialworks.plans.penalties import clean_penalties
+from trialworks.plans.penalties import clean_penalties, malformed_penalty_lines
 from trialworks.plans.registry_history import current_trials
 from trialworks.plans.trials import clean_trials, rejected_trials
+from trialworks.sources.published import publish_split, read_published
 from trialworks.sources.tables import read_table
 
 
@@ -26,10 +26,29 @@ def test_cleaning_jobs_publish_tables_and_views(spark, small_dir, tmp_path):
     assert _same(penalties["clean_penalties"], clean_penalties(spark, small_dir))
     n_clean = trials["clean_trials"].count()
     assert spark.sql("SELECT count(*) AS n FROM clean_trials").first().n == n_clean
+    assert _same(penalties["malformed_penalty_lines"], malformed_penalty_lines(spark, small_dir))
     # A rerun replaces the tables instead of adding to them.
     again = run_trial_cleaning(spark, read_table(spark, small_dir, "trial_lines"), out)
-    assert again["clean_trials"].count() == n_clean
-    assert os.path.isdir(os.path.join(out, "malformed_penalty_lines"))
+    assert again["clean_trials"].count() == spark.table("clean_trials").count() == n_clean
+
+
+def test_a_run_that_stops_half_way_changes_nothing(spark, tmp_path):
+    rows = spark.range(100).select("id", F.when(F.col("id") < 90, "kept").otherwise("dropped").alias("split"))
+    columns = {"kept": ["id"], "dropped": ["id"]}
+    folder = str(tmp_path / "tables")
+    publish_split(rows, "split", columns, folder)
+    broken = rows.repartition(8, "id").withColumn(
+        "id", F.when(F.col("id") == 42, F.raise_error(F.lit("stopped"))).otherwise(F.col("id"))
+    )
+    with pytest.raises(Exception, match="stopped"):
+        publish_split(broken, "split", columns, folder)
+    assert spark.table("kept").count() == 90
+    tables = read_published(spark, folder)
+    assert (tables["kept"].count(), tables["dropped"].count()) == (90, 10)
+    # Repeated, the run takes effect; a table may be empty.
+    tables = publish_split(rows.where("id < 20"), "split", columns, folder)
+    assert (spark.table("kept").count(), tables["dropped"].count()) == (20, 0)
+    assert publish_split(rows.limit(0), "split", columns, folder)["kept"].collect() == []
 
 
 def test_current_trials_merge_is_order_free(spark, small_dir, tmp_path):

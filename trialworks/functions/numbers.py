@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from trialworks.functions.text import ColumnLike, _col
 
-# A decimal number: optional sign, digits, optional fraction, optional exponent.
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# A decimal number: optional sign, digits with at most one point anywhere, optional exponent.
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Money text: optional leading '$', digits with optional ',' thousands marks, optional '.' and 1-2 digits.
 _MONEY = r"^\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]{1,2})?$"

@@ -6,68 +6,95 @@ jobs write parquet tables under an output folder and register them as session vi
 (``clean_trials``, ``rejected_trials``, ``clean_penalties``, ``malformed_penalty_lines``)
 for SQL reports.
 
-Each job computes its classified lines once (persisted) and writes both the clean table
-and the quarantine from them. Writes replace the target folder, so a rerun after a stop
-leaves exactly one copy of every row. The current-registry merge writes a new version
+Cleaning is one pass with one write, which splits kept from rejected lines; the tables of a run
+become visible together, when it is complete. The current-registry merge writes a new version
 folder per run and never modifies an older one; readers take the newest complete version.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialworks.plans.penalties import fill_optional_blanks, malformed_rows, parse_penalty_lines, penalty_records
+from trialworks.plans import archives, penalties, trials
 from trialworks.plans.registry_history import merge_current, with_export_date
-from trialworks.plans.trials import classify_lines, clean_rows, rejected_rows
+from trialworks.schemas import PENALTY_COLUMNS, TRIAL_COLUMNS
+from trialworks.session import scratch_path
 from trialworks.sources.lines import data_lines
+from trialworks.sources.published import join_path, publish_split, published, read_published
+from trialworks.sources.tables import PENALTY_LINES, TRIAL_LINES, read_table
 
-
-def _join(root: str, *parts: str) -> str:
-    return "/".join([root.rstrip("/"), *parts]) if "://" in root else os.path.join(root, *parts)
-
-
-def _publish(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> DataFrame:
-    path = _join(out_dir, name)
-    df.write.mode("overwrite").parquet(path)
-    table = spark.read.parquet(path)
-    table.createOrReplaceTempView(name)
-    return table
+_KEY = ["source_file", "line_no"]
 
 
 def run_trial_cleaning(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Cleans registry lines once; writes and registers ``clean_trials`` and ``rejected_trials``."""
-    classified = classify_lines(data_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return {
-            "clean_trials": _publish(spark, clean_rows(classified), out_dir, "clean_trials"),
-            "rejected_trials": _publish(spark, rejected_rows(classified), out_dir, "rejected_trials"),
-        }
-    finally:
-        classified.unpersist()
+    return publish_split(
+        trials.outcome_rows(trials.classify_lines(data_lines(lines))),
+        "table_name",
+        {"clean_trials": [*_KEY, *TRIAL_COLUMNS], "rejected_trials": [*_KEY, "value", "reason"]},
+        join_path(out_dir, "trials"),
+    )
 
 
 def run_penalty_cleaning(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Cleans penalty lines once; writes and registers ``clean_penalties`` and the quarantine."""
-    parsed = parse_penalty_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = fill_optional_blanks(penalty_records(parsed))
-        return {
-            "clean_penalties": _publish(spark, clean, out_dir, "clean_penalties"),
-            "malformed_penalty_lines": _publish(spark, malformed_rows(parsed), out_dir, "malformed_penalty_lines"),
-        }
-    finally:
-        parsed.unpersist()
+    return publish_split(
+        penalties.outcome_rows(penalties.parse_penalty_lines(lines)),
+        "table_name",
+        {"clean_penalties": [*_KEY, *PENALTY_COLUMNS], "malformed_penalty_lines": [*_KEY, "value", "n_fields"]},
+        join_path(out_dir, "penalties"),
+    )
+
+
+def read_clean_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The clean tables and quarantines of the latest complete runs under ``out_dir``, by name."""
+    return read_published(spark, join_path(out_dir, "trials")) | read_published(spark, join_path(out_dir, "penalties"))
+
+
+def _clean_trials_job(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return run_trial_cleaning(spark, read_table(spark, tables_dir, TRIAL_LINES), scratch_path(spark, "cleaning"))
+
+
+def _clean_penalties_job(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return run_penalty_cleaning(spark, read_table(spark, tables_dir, PENALTY_LINES), scratch_path(spark, "cleaning"))
+
+
+def publish_clean_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleans the registry export into a new published table and quarantine; returns the clean trials."""
+    return _clean_trials_job(spark, tables_dir)["clean_trials"]
+
+
+def publish_rejected_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same job as :func:`publish_clean_trials`; returns the quarantine."""
+    return _clean_trials_job(spark, tables_dir)["rejected_trials"]
+
+
+def publish_clean_penalties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleans the penalty register into a new published table and quarantine; returns the penalties."""
+    return _clean_penalties_job(spark, tables_dir)["clean_penalties"]
+
+
+def publish_malformed_penalty_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same job as :func:`publish_clean_penalties`; returns the quarantine."""
+    return _clean_penalties_job(spark, tables_dir)["malformed_penalty_lines"]
+
+
+def publish_typed_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes and registers the clean trials with arrays, a numeric enrollment and dates."""
+    return published(trials.typed_trials(spark, tables_dir), "typed_trials")
+
+
+def publish_archived_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes and registers the clean trials of zipped deliveries."""
+    return published(archives.clean_archived_trials(spark, tables_dir), "clean_archived_trials")
 
 
 def _versions(spark: SparkSession, current_dir: str) -> list[int]:
     """Versions whose data is complete: each has a marker row written after its data."""
     try:
-        markers = spark.read.parquet(_join(current_dir, "committed"))
+        markers = spark.read.parquet(join_path(current_dir, "committed"))
     except AnalysisException:
         return []
     return sorted(r.version for r in markers.select("version").distinct().collect())
@@ -78,7 +105,7 @@ def read_current_trials(spark: SparkSession, current_dir: str) -> DataFrame | No
     versions = _versions(spark, current_dir)
     if not versions:
         return None
-    return spark.read.parquet(_join(current_dir, "data", f"version={versions[-1]}"))
+    return spark.read.parquet(join_path(current_dir, "data", f"version={versions[-1]}"))
 
 
 def merge_current_trials(spark: SparkSession, clean_trials: DataFrame, current_dir: str) -> DataFrame:
@@ -93,10 +120,16 @@ def merge_current_trials(spark: SparkSession, clean_trials: DataFrame, current_d
     current = read_current_trials(spark, current_dir)
     merged = merge_current(current, with_export_date(clean_trials))
     version = (versions[-1] + 1) if versions else 0
-    target = _join(current_dir, "data", f"version={version}")
+    target = join_path(current_dir, "data", f"version={version}")
     merged.write.mode("overwrite").parquet(target)
     marker = spark.range(1).select(F.lit(version).alias("done"))
-    marker.write.mode("overwrite").parquet(_join(current_dir, "committed", f"version={version}"))
+    marker.write.mode("overwrite").parquet(join_path(current_dir, "committed", f"version={version}"))
     table = spark.read.parquet(target)
     table.createOrReplaceTempView("current_trials")
     return table
+
+
+def publish_current_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges the clean trials of all exports into a new current-trials table and registers it."""
+    merged = merge_current_trials(spark, trials.clean_trials(spark, tables_dir), scratch_path(spark, "current-trials"))
+    return merged.select(*TRIAL_COLUMNS, "export_date", "source_file", "line_no")

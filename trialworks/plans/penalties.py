@@ -58,6 +58,25 @@ def fill_optional_blanks(records: DataFrame) -> DataFrame:
     )
 
 
+def outcome_rows(parsed: DataFrame) -> DataFrame:
+    """Every parsed line once, with ``table_name``: where it belongs.
+
+    Rows of ``clean_penalties`` have the named columns, those of ``malformed_penalty_lines`` have
+    ``value`` and ``n_fields``; the others are NULL.
+    """
+    kept = F.col("n_fields") == PENALTY_WIDTH
+    fields = F.when(kept, F.col("fields"))
+    named = parsed.select(*_KEY, "value", "n_fields", *name_fields(fields, PENALTY_COLUMNS))
+    named = named.withColumn("penalty_date", compact_date_to_iso("penalty_date"))
+    return fill_optional_blanks(named).select(
+        *_KEY,
+        F.when(~kept, F.col("value")).alias("value"),
+        F.when(~kept, F.col("n_fields").cast("int")).alias("n_fields"),
+        *PENALTY_COLUMNS,
+        F.when(kept, F.lit("clean_penalties")).otherwise(F.lit("malformed_penalty_lines")).alias("table_name"),
+    )
+
+
 def clean_penalties_from_lines(lines: DataFrame) -> DataFrame:
     """Clean penalty rows from a raw penalty line table."""
     return fill_optional_blanks(penalty_records(parse_penalty_lines(lines)))

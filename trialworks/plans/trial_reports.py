@@ -454,7 +454,7 @@ GROUP BY attribute, value"""
 _TYPED = """,
 typed AS (
   SELECT *,
-    CASE WHEN regexp_full_match(enrollment, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+    CASE WHEN regexp_full_match(enrollment, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
          THEN CAST(enrollment AS DOUBLE) END AS enrollment_value,
     CASE WHEN regexp_full_match(start, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND start NOT LIKE '0000%'
          THEN CAST(try_strptime(start, '%Y-%m-%d') AS DATE) END AS start_date,

@@ -68,17 +68,16 @@ def classify_lines(lines: DataFrame, key: list[str] | None = None) -> DataFrame:
     return split.withColumn("reason", reject_reason("fields"))
 
 
+def _cleaned(name: str) -> Column:
+    c = blank_to_null(name)
+    return month_to_first_day(c) if name in ("start", "completion") else c
+
+
 def clean_rows(classified: DataFrame, key: list[str] | None = None) -> DataFrame:
     """The clean rows of classified lines: 14 named string columns, dates padded."""
     key = key or _KEY
     named = classified.where(F.col("reason").isNull()).select(*key, *name_fields("fields", TRIAL_COLUMNS))
-    cleaned = []
-    for name in TRIAL_COLUMNS:
-        c = blank_to_null(name)
-        if name in ("start", "completion"):
-            c = month_to_first_day(c)
-        cleaned.append(c.alias(name))
-    return named.select(*key, *cleaned)
+    return named.select(*key, *[_cleaned(name).alias(name) for name in TRIAL_COLUMNS])
 
 
 def rejected_rows(classified: DataFrame, key: list[str] | None = None) -> DataFrame:
@@ -87,6 +86,23 @@ def rejected_rows(classified: DataFrame, key: list[str] | None = None) -> DataFr
     return classified.where(F.col("reason").isNotNull()).select(*key, "value", "reason")
 
 
+def outcome_rows(classified: DataFrame) -> DataFrame:
+    """Every classified line once, with ``table_name``: where it belongs.
+
+    Rows of ``clean_trials`` have the named columns, those of ``rejected_trials`` have ``value``
+    and ``reason``; the others are NULL.
+    """
+    kept = F.col("reason").isNull()
+    named = classified.select(*_KEY, "value", "reason", *name_fields("fields", TRIAL_COLUMNS))
+    return named.select(
+        *_KEY,
+        F.when(~kept, F.col("value")).alias("value"),
+        "reason",
+        *[F.when(kept, _cleaned(name)).alias(name) for name in TRIAL_COLUMNS],
+        F.when(kept, F.lit("clean_trials")).otherwise(F.lit("rejected_trials")).alias("table_name"),
+    )
+
+
 def clean_trials_from_lines(lines: DataFrame) -> DataFrame:
     """Clean trial rows from a raw registry line table (repeated loads and headers handled)."""
     return clean_rows(classify_lines(data_lines(lines)))

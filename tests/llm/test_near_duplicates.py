@@ -71,6 +71,20 @@ def test_links_among_texts_that_share_a_passage(spark):
     assert sorted((r.component_id, r.doc_id) for r in found) == [(i, i + 600) for i in range(8)]
 
 
+def test_pairs_that_are_just_similar_enough(spark):
+    draw, rows = random.Random(11), []
+    for pair in range(400):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(203)]
+        changed = list(words)
+        # Each changed word takes four of 200 shingles: similarity 0.80 to 0.82.
+        for place in draw.sample(range(4, 200, 8), 5):
+            changed[place] = "other"
+        sets = shingles(" ".join(words)), shingles(" ".join(changed))
+        assert 0.8 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) <= 0.82
+        rows += [(2 * pair, " ".join(words), ""), (2 * pair + 1, " ".join(changed), "")]
+    assert near_duplicates(spark.createDataFrame(rows, DOCUMENTS)).where("not kept").count() >= 396
+
+
 def test_shared_counts_equal_those_of_sets():
     draw = np.random.default_rng(4)
     sets = [np.unique(draw.integers(0, 90, n) ** 2).astype(np.uint64) for n in draw.integers(0, 60, 70)]

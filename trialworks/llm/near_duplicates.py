@@ -3,15 +3,16 @@
 A document is the set of its distinct runs of ``SHINGLE_WORDS`` words; two documents are
 linked when their sets overlap by ``SIMILARITY`` or more (Jaccard). Candidates come from
 hash tables whose keys pair a band of one small collection of minhashes with a band of
-another: ``BANDS`` bands from each side give ``BANDS ** 2`` tables from ``4 * BANDS``
-minhashes, where separate tables would need ``4 * BANDS ** 2``. Every link is confirmed on
-the full sets.
+another. ``BANDS`` bands of ``ROWS`` minhashes from each side give ``BANDS ** 2`` tables of
+``2 * ROWS`` minhashes, each of which separate tables would have to compute anew. A pair of
+similarity 0.8 shares a bucket in 99.7 % of the cases, one of 0.3 in 5 %. Every link is
+confirmed on the full sets.
 
 Groups of copies can be large, so the pairs of a table bucket are never listed. Documents
-with equal sets are merged first. Then each member of a bucket is compared with the bucket's
-first member and with the one before it. Links found merge documents into groups, and the
-buckets in which several groups still meet are searched again, with other members standing
-for each group, until a round finds no further link. Documents that share a long passage but
+with equal sets are merged first. A bucket offers each member its first member and the one
+before; of all offers, a document is compared with the one made most often. Links found merge
+documents into groups, and the buckets in which several groups still meet are searched again,
+in another order, until a round finds no further link. Documents that share a long passage but
 are no near copies still meet in many buckets then. There every member is compared with all
 members of other groups, in parts of bounded size, each against each, so that no pair that
 shares a bucket stays untested unless links already join it.
@@ -35,6 +36,9 @@ from trialworks.sources.tables import read_table
 SHINGLE_WORDS = 4
 SIMILARITY = 0.8
 BANDS = 9
+ROWS = 3
+# In a bucket of so many, comparing with the first and the one before covers all pairs.
+SMALL_BUCKET = 3
 # Members compared with one copy of their bucket's first text; larger groups are split.
 COMPARED_TOGETHER = 500
 # Larger buckets are searched in parts of so many characters; each text counts as TEXT_CHARS more.
@@ -42,7 +46,7 @@ PART_CHARS = 2_000_000
 TEXT_CHARS = 2_000
 # Shingles that more texts hold are counted by matrix products, the others pair by pair.
 FEW_TEXTS = 16
-FACTORS = np.random.default_rng(20).integers(0, 1 << 63, 4 * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+FACTORS = np.random.default_rng(20).integers(0, 1 << 63, 2 * BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,12 +67,16 @@ def shingles(words: np.ndarray, length: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 def bands(found: np.ndarray) -> np.ndarray:
-    """``2 * BANDS`` numbers, each made of two minhashes; the halves are the two collections."""
+    """``2 * BANDS`` numbers, each made of ``ROWS`` minhashes; the halves are the two collections."""
     least = np.full(len(FACTORS), np.iinfo(np.uint64).max)
     for start in range(0, len(found), 4096):
         part = found[start : start + 4096] * FACTORS[:, None]
         least = np.minimum(least, part.min(axis=1))
-    return (least[::2] * MIX) ^ (least[1::2] >> np.uint64(7))
+    found = np.zeros(2 * BANDS, np.uint64)
+    for row in least.reshape(-1, ROWS).T:
+        found = (found ^ row) * MIX
+        found ^= found >> np.uint64(29)
+    return found
 
 
 def sets_of(texts: pa.Array, words: WordTable, length: int) -> Iterator[np.ndarray]:
@@ -117,19 +125,36 @@ def table_entries(sets: DataFrame) -> DataFrame:
     return sets.select(F.explode(F.flatten(keys)).alias("key"), "node")
 
 
-def _pairs_in_buckets(entries: DataFrame, bucket: list[str], order: Column) -> DataFrame:
-    """Distinct ``(a, b)`` of differing ``label``: members of a bucket with its first and the one before."""
-    in_order = Window.partitionBy(*bucket).orderBy(order, "node")
+def _offers(entries: DataFrame, bucket: list[str], order: Column) -> DataFrame:
+    """``(node, other, members)``: what its buckets offer each node, if of another label.
+
+    A bucket of ``members`` nodes offers each the first one in ``order`` and the one before.
+    """
+    members = Window.partitionBy(*bucket)
+    in_order = members.orderBy(order, "node")
     member = F.struct("node", "label")
     return (
-        entries.select("node", "label", F.array(F.first(member).over(in_order), F.lag(member).over(in_order)).alias("o"))
-        .select("node", "label", F.explode("o").alias("other"))
-        .where(F.col("other.label") != F.col("label"))
-        .select(F.least("other.node", "node").alias("a"), F.greatest("other.node", "node").alias("b"))
-        .distinct()
+        entries.select(
+            "node",
+            "label",
+            F.array(F.first(member).over(in_order), F.lag(member).over(in_order)).alias("offered"),
+            F.count("*").over(members).alias("members"),
+        )
+        .select("node", "label", "members", F.explode("offered").alias("offered"))
+        .where(F.col("offered.label") != F.col("label"))
+        .select("node", F.col("offered.node").alias("other"), "members")
     )
 
 
+def _as_pairs(offers: DataFrame) -> DataFrame:
+    return offers.select(F.least("other", "node").alias("a"), F.greatest("other", "node").alias("b")).distinct()
+
+
+def _best_pairs(offers: DataFrame) -> DataFrame:
+    """``(a, b)``: each node with the one that is offered to it most often."""
+    return _as_pairs(offers.groupBy("node").agg(F.mode("other", True).alias("other")))
+
+
 def confirmed_links(
     docs: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY, length: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -206,7 +231,7 @@ def remaining_links(
     """Links ``(a, b)`` that join all groups with linked members in a common bucket.
 
     ``entries`` has ``(key, node, label)``; nodes of one label are joined already. Buckets of up
-    to three members are left out: there the first search has compared all pairs.
+    to ``SMALL_BUCKET`` members are left out.
     """
     percent = round(similarity * 100)
     mixed = entries.groupBy("key").agg(
@@ -215,7 +240,7 @@ def remaining_links(
     sizes = texts.groupBy(F.col("doc_id").alias("node")).agg(F.sum(F.length("text") + TEXT_CHARS).alias("chars"))
     in_order = Window.partitionBy("key").orderBy("label", "node")
     placed = saved(
-        entries.join(mixed.where("n > 3 and least < most").select("key"), "key", "left_semi")
+        entries.join(mixed.where((F.col("n") > SMALL_BUCKET) & (F.col("least") < F.col("most"))).select("key"), "key", "left_semi")
         .distinct()
         .join(sizes, "node")
         .select("key", "node", "label", F.floor(F.sum("chars").over(in_order) / PART_CHARS).alias("part")),
@@ -272,15 +297,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, length: int
     # Only texts that meet others are compared; every round reads just those.
     texts = docs.select("doc_id", "text").join(crowded.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
     texts = saved(texts, "compared-texts")
-    pairs = saved(_pairs_in_buckets(crowded, ["key"], F.col("node")), "pairs")
-    links, tried, searched, labelled = None, pairs, 1, crowded
+    pairs = saved(_best_pairs(_offers(crowded, ["key"], F.col("node"))), "pairs")
+    # What is known so far is one label per linked document, so every round is planned alike.
+    links, searched, labelled = None, 1, crowded
     while not pairs.isEmpty():
         found = saved(confirmed_links(texts, pairs, similarity, length), "links")
-        links = found if links is None else links.unionByName(found)
         if found.isEmpty():
             break
+        links = found if links is None else links.unionByName(found)
         nodes = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node")))
         labels = saved(connected_components(nodes, links.toDF("src", "dst")), "labels")
+        links = labels.where("node != component").toDF("a", "b")
         labelled = crowded.drop("label").join(labels, "node", "left")
         labelled = labelled.select("key", "node", F.coalesce("component", "node").alias("label"))
         # Members meet others in each table and round, and a further band, which differs between
@@ -292,12 +319,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, length: int
             "label",
             F.get("bands", F.pmod(F.col("key") + searched, F.lit(2 * BANDS))).alias("band"),
         )
-        pairs = saved(
-            _pairs_in_buckets(closer, ["key", "band"], shuffled).join(tried, ["a", "b"], "left_anti"), "pairs"
-        )
-        tried, searched = tried.unionByName(pairs), searched + 1
-    if links is not None:
-        links = links.unionByName(saved(remaining_links(texts, labelled, similarity, length), "remaining-links"))
+        pairs = saved(_best_pairs(_offers(closer, ["key", "band"], shuffled)), "pairs")
+        searched += 1
+    # In small buckets the offers are all the pairs there are.
+    few = saved(_as_pairs(_offers(labelled, ["key"], F.col("node")).where(F.col("members") <= SMALL_BUCKET)), "pairs")
+    remaining = confirmed_links(texts, few, similarity, length).unionByName(
+        remaining_links(texts, labelled, similarity, length)
+    )
+    remaining = saved(remaining, "remaining-links")
+    links = remaining if links is None else links.unionByName(remaining)
     return _with_components(sets, filled, classes, links)
 
 
@@ -312,11 +342,10 @@ def _shared(entries: DataFrame) -> DataFrame:
     )
 
 
-def _with_components(sets: DataFrame, filled: DataFrame, classes: DataFrame, links: DataFrame | None) -> DataFrame:
+def _with_components(sets: DataFrame, filled: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
     copies = filled.join(classes.select("set_id", "node"), "set_id").where("doc_id != node")
     edges = copies.select(F.col("node").alias("src"), F.col("doc_id").alias("dst")).distinct()
-    if links is not None:
-        edges = edges.unionByName(links.toDF("src", "dst"))
+    edges = edges.unionByName(links.toDF("src", "dst"))
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
     labels = connected_components(nodes, edges)
     return (

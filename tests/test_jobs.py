@@ -5,7 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from trialworks.plans.jobs import merge_current_trials, run_penalty_cleaning, run_trial_cleaning
+from tests.helpers import line_table
+from trialworks.plans import quality_reports
+from trialworks.plans.jobs import (
+    merge_current_trials,
+    reconcile_trial_cleaning,
+    run_penalty_cleaning,
+    run_trial_cleaning,
+    trial_stage_reconciliation,
+)
 from trialworks.plans.penalties import clean_penalties, malformed_penalty_lines
 from trialworks.plans.registry_history import current_trials
 from trialworks.plans.trials import clean_trials, rejected_trials
@@ -65,3 +73,23 @@ def test_current_trials_merge_is_order_free(spark, small_dir, tmp_path):
     assert _same(a, expected) and _same(b, expected)
     # Merging the same rows again changes nothing.
     assert _same(merge_current_trials(spark, late, forward), expected)
+
+
+def test_every_loaded_line_is_counted_while_it_is_written(spark, tmp_path):
+    # Made-up lines: one file of eight, loaded twice, with a repeated header and one kept row.
+    kept = '"NCT00000001' + "\tx" * 11 + '\t2020-01\t2021-02",,,'
+    lines = ["Id\tTitle", kept, "Id\tTitle", "", "NCT1\tx", "NCT00000002\tx",
+             kept.replace("2020-01", "2020"), kept.replace("2021-02", "2021")]
+    table = line_table(spark, {"a.tsv": lines, "b.tsv": ["Id"]}, reloads=("a.tsv",))
+    stages = {r.stage: r.n for r in reconcile_trial_cleaning(spark, table, str(tmp_path / "a")).collect()}
+    assert stages == {
+        "loaded": 17, "distinct_lines": 9, "header": 3, "data": 6, "kept": 1,
+        "bad_id": 2, "short_row": 1, "bad_start": 1, "bad_completion": 1,
+    }
+    assert (spark.table("clean_trials").count(), spark.table("rejected_trials").count()) == (1, 5)
+    none = reconcile_trial_cleaning(spark, table.limit(0), str(tmp_path / "b"))
+    assert [r.n for r in none.collect()] == [0] * 9
+
+
+def test_counts_equal_those_of_a_separate_pass(spark, small_dir):
+    assert _same(trial_stage_reconciliation(spark, small_dir), quality_reports.trial_stage_reconciliation(spark, small_dir))

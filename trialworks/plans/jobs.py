@@ -14,30 +14,60 @@ folder per run and never modifies an older one; readers take the newest complete
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trialworks.plans import archives, penalties, trials
 from trialworks.plans.registry_history import merge_current, with_export_date
-from trialworks.schemas import PENALTY_COLUMNS, TRIAL_COLUMNS
+from trialworks.schemas import PENALTY_COLUMNS, TRIAL_COLUMNS, TRIAL_REJECT_REASONS
 from trialworks.session import scratch_path
-from trialworks.sources.lines import data_lines
+from trialworks.sources.lines import data_lines, flagged_file_lines
 from trialworks.sources.published import join_path, publish_split, published, read_published
 from trialworks.sources.tables import PENALTY_LINES, TRIAL_LINES, read_table
 
 _KEY = ["source_file", "line_no"]
 
 
-def run_trial_cleaning(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Cleans registry lines once; writes and registers ``clean_trials`` and ``rejected_trials``."""
+def _publish_trials(classified: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     return publish_split(
-        trials.outcome_rows(trials.classify_lines(data_lines(lines))),
+        trials.outcome_rows(classified),
         "table_name",
         {"clean_trials": [*_KEY, *TRIAL_COLUMNS], "rejected_trials": [*_KEY, "value", "reason"]},
         join_path(out_dir, "trials"),
     )
 
 
+def run_trial_cleaning(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Cleans registry lines once; writes and registers ``clean_trials`` and ``rejected_trials``."""
+    return _publish_trials(trials.classify_lines(data_lines(lines)), out_dir)
+
+
+def reconcile_trial_cleaning(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Runs the trial cleaning and returns ``(stage, n)``: what became of every loaded line.
+
+    The lines are counted as they are written, so no second pass is needed. All counts are taken
+    after the shuffle, in the tasks that write: each of these counts once, also if tasks or
+    executors before them were lost and repeated.
+    """
+    sorted_lines, judged = Observation(), Observation()
+    flagged = flagged_file_lines(lines, with_loads=True).observe(
+        sorted_lines,
+        F.sum("n_loads").alias("loaded"),
+        F.count("*").alias("distinct_lines"),
+        F.count_if("is_header").alias("header"),
+    )
+    classified = trials.classify_lines(flagged.where(~F.col("is_header"))).observe(
+        judged,
+        F.count("*").alias("data"),
+        F.count_if(F.col("reason").isNull()).alias("kept"),
+        *[F.count_if(F.col("reason") == reason).alias(reason) for reason in TRIAL_REJECT_REASONS],
+    )
+    _publish_trials(classified, out_dir)
+    counts = sorted_lines.get | judged.get
+    stages = ["loaded", "distinct_lines", "header", "data", "kept", *TRIAL_REJECT_REASONS]
+    return spark.createDataFrame([(stage, counts.get(stage) or 0) for stage in stages], "stage string, n long")
+
+
 def run_penalty_cleaning(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Cleans penalty lines once; writes and registers ``clean_penalties`` and the quarantine."""
     return publish_split(
@@ -71,6 +101,12 @@ def publish_rejected_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean_trials_job(spark, tables_dir)["rejected_trials"]
 
 
+def trial_stage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trial cleaning of the registry export, with what became of every loaded line."""
+    lines = read_table(spark, tables_dir, TRIAL_LINES)
+    return reconcile_trial_cleaning(spark, lines, scratch_path(spark, "cleaning"))
+
+
 def publish_clean_penalties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleans the penalty register into a new published table and quarantine; returns the penalties."""
     return _clean_penalties_job(spark, tables_dir)["clean_penalties"]

@@ -66,9 +66,11 @@ def with_header_flag(file_lines: DataFrame, file_key: list[str] | None = None) -
 PART_LINES = 1 << 16
 
 
-def flagged_file_lines(lines: DataFrame) -> DataFrame:
+def flagged_file_lines(lines: DataFrame, with_loads: bool = False) -> DataFrame:
     """``(source_file, line_no, value, is_header)`` for every distinct file line.
 
+    ``with_loads`` adds ``n_loads``: how many rows of ``lines`` the file line has.
+
     Lines are shuffled and sorted once, by stretches of ``PART_LINES`` lines of a file. The
     file's header (line 0 of its latest load) is copied in front of each stretch, so repeated
     loads and repeated headers are both recognised in one pass over the sorted lines.
@@ -96,12 +98,14 @@ def flagged_file_lines(lines: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("source_file", "__part").orderBy(
         "line_no", F.col("loaded_at").desc(), F.col("line_id").desc()
     )
+    loads = F.count("*").over(Window.partitionBy("source_file", "__part", "line_no"))
     return (
         rows.unionByName(copies)
         .select(
             "source_file",
             "line_no",
             "value",
+            *([loads.alias("n_loads")] if with_loads else []),
             F.when(F.first("line_no").over(in_order) == -1, F.first("value").over(in_order)).alias("__header"),
             F.lag("line_no").over(in_order).alias("__before"),
         )
@@ -111,6 +115,7 @@ def flagged_file_lines(lines: DataFrame) -> DataFrame:
             "line_no",
             "value",
             F.coalesce(F.col("value") == F.col("__header"), F.lit(False)).alias("is_header"),
+            *(["n_loads"] if with_loads else []),
         )
     )
 

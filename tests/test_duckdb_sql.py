@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 
 from trialworks.plans import (
+    analysis,
     file_audit,
     lost_studies,
     mentions,
@@ -25,7 +26,7 @@ from trialworks.plans import (
     trials,
 )
 
-MODULES = [trials, penalties, trial_reports, penalty_reports, quality_reports, file_audit, registry_history, rejoined, mentions, lost_studies]
+MODULES = [trials, penalties, trial_reports, penalty_reports, quality_reports, file_audit, registry_history, rejoined, mentions, lost_studies, analysis]
 CASES = [
     (module, name[: -len("_SQL")].lower())
     for module in MODULES

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialworks.functions.numbers import parse_money
+from trialworks.functions.numbers import MONEY_TYPE, parse_money
 from trialworks.operators.aggregates import frequency
 from trialworks.plans.penalties import PENALTY_CTES, clean_penalties
 from trialworks.plans.trials import TRIAL_CTES, clean_trials
@@ -208,3 +208,34 @@ SELECT coalesce(p.name, s.name) AS parent_company, coalesce(p.year, s.year) AS y
        coalesce(s.trials_started, 0) AS trials_started
 FROM per_year p FULL OUTER JOIN starts s ON p.name = s.name AND p.year = s.year"""
 )
+
+
+def repeat_offenders_of(penalties: DataFrame, least_years: int = 3) -> DataFrame:
+    """Parent companies penalised in at least ``least_years`` distinct years of four digits."""
+    year = F.when(F.col("penalty_year").rlike("^[0-9]{4}$") & (F.length("penalty_year") == 4), F.col("penalty_year"))
+    rows = _with_adjusted(penalties).where("parent_company != ''").withColumn("__year", year)
+    # One row per company and year first: a company with many penalties stays spread.
+    per_year = rows.groupBy("parent_company", "__year").agg(*_penalty_totals())
+    return (
+        per_year.groupBy("parent_company")
+        .agg(
+            F.count("__year").alias("num_years"),
+            F.min("__year").alias("first_year"),
+            F.max("__year").alias("last_year"),
+            F.sum("num_penalties").alias("num_penalties"),
+            F.sum("total_adjusted").cast(MONEY_TYPE).alias("total_adjusted"),
+        )
+        .where(F.col("num_years") >= least_years)
+    )
+
+
+def penalty_repeat_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parent companies penalised in three or more distinct years."""
+    return repeat_offenders_of(clean_penalties(spark, tables_dir))
+
+
+PENALTY_REPEAT_OFFENDERS_SQL = _P + """
+SELECT parent_company, count(DISTINCT year) AS num_years, min(year) AS first_year, max(year) AS last_year,
+       count(*) AS num_penalties, sum(adjusted) AS total_adjusted
+FROM (SELECT *, CASE WHEN regexp_full_match(penalty_year, '[0-9]{4}') THEN penalty_year END AS year FROM money)
+WHERE parent_company <> '' GROUP BY parent_company HAVING count(DISTINCT year) >= 3"""

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trialworks.functions.dates import export_date_of
+from trialworks.functions.dates import export_date_of, strict_iso_date
 from trialworks.plans.trials import TRIAL_CTES, clean_trials, typed_trials_from_clean
+from trialworks.sources.published import published
 from trialworks.sources.tables import TRIAL_LINES, read_table
 from trialworks.schemas import TRIAL_COLUMNS
 
@@ -187,3 +188,83 @@ months AS (
 SELECT strftime(m, '%Y-%m') AS month, count(*) AS num_under_way,
        count(*) FILTER (first_month = m) AS num_started, count(*) FILTER (last_month = m) AS num_ended
 FROM months JOIN dated_trials ON m BETWEEN first_month AND last_month GROUP BY m ORDER BY m"""
+
+
+def change_feed(trials: DataFrame) -> DataFrame:
+    """Each version of a study that is its first or differs from the one before; see the module.
+
+    ``trials`` are clean rows with ``export_date``. ``changed_columns`` names what differs, NULL
+    equal to NULL; it is empty for a study's first version.
+    """
+    compared = TRIAL_COLUMNS[1:]
+    versions = latest_versions(trials.where(F.col("id").isNotNull()), "id", "export_date")
+    in_order = Window.partitionBy("id").orderBy("export_date")
+    paired = versions.select(
+        "id", "export_date", *compared, F.lag(F.struct(*compared)).over(in_order).alias("before")
+    )
+    differing = [F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in compared]
+    is_new = F.col("before").isNull()
+    changed = F.when(is_new, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differing)))
+    return (
+        paired.select(
+            "id",
+            "export_date",
+            F.when(is_new, F.lit("new")).otherwise(F.lit("changed")).alias("change"),
+            changed.alias("changed_columns"),
+            *compared,
+        )
+        .where((F.col("change") == "new") | (F.size("changed_columns") > 0))
+    )
+
+
+def trial_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New and changed studies, export by export, written as a table."""
+    return published(change_feed(with_export_date(clean_trials(spark, tables_dir))), "trial_change_feed")
+
+
+_PREVIOUS = ", ".join(f"lag({c}) OVER w AS before_{c}" for c in TRIAL_COLUMNS[1:])
+_DIFFERING = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM before_{c} THEN '{c}' END" for c in TRIAL_COLUMNS[1:])
+
+TRIAL_CHANGE_FEED_SQL = _VERSIONS + f""",
+versions AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, export_date ORDER BY source_file DESC, line_no DESC) AS rn
+    FROM dated WHERE id IS NOT NULL)
+  WHERE rn = 1
+),
+paired AS (
+  SELECT *, row_number() OVER w AS version, {_PREVIOUS}
+  FROM versions WINDOW w AS (PARTITION BY id ORDER BY export_date)
+),
+compared AS (
+  SELECT *, CASE WHEN version = 1 THEN [] ELSE list_filter([{_DIFFERING}], lambda x: x IS NOT NULL) END AS changed_columns
+  FROM paired
+)
+SELECT id, export_date, CASE WHEN version = 1 THEN 'new' ELSE 'changed' END AS change, changed_columns,
+       {", ".join(TRIAL_COLUMNS[1:])}
+FROM compared WHERE version = 1 OR len(changed_columns) > 0"""
+
+# Statuses of a study that is over.
+FINAL_STATUSES = ["COMPLETED", "TERMINATED", "WITHDRAWN"]
+
+
+def overdue_of(current: DataFrame, final_statuses: list[str] | None = None) -> DataFrame:
+    """Current rows whose completion lies before their export although their status is not final."""
+    completion = strict_iso_date("completion")
+    overdue = F.date_diff("export_date", completion)
+    running = ~F.col("status").isin(final_statuses or FINAL_STATUSES)
+    return current.where(running & (overdue > 0)).select(
+        "id", "sponsor", "status", completion.alias("completion"), "export_date", overdue.alias("days_overdue")
+    )
+
+
+def overdue_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies that should be over by now but are not reported as ended."""
+    return overdue_of(current_trials(spark, tables_dir))
+
+
+OVERDUE_TRIALS_SQL = "WITH current_trials AS (" + CURRENT_TRIALS_SQL + """)
+SELECT id, sponsor, status, done AS completion, export_date, CAST(export_date - done AS INTEGER) AS days_overdue
+FROM (SELECT *, CASE WHEN regexp_full_match(completion, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(completion AS DATE) END AS done
+      FROM current_trials)
+WHERE done < export_date AND status NOT IN ('COMPLETED', 'TERMINATED', 'WITHDRAWN')"""

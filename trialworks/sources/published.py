@@ -11,7 +11,7 @@ import json
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,10 +44,17 @@ def publish_split(
     ``columns`` lists the columns of each table. All tables of a run appear together: the run
     writes to a folder of its own, and a marker written last makes it the current one. A run that
     stops half-way leaves no marker, so readers and views stay on the run before, and the job is
-    simply repeated.
+    simply repeated. Rows are counted as they are written, and a run whose tables do not hold all
+    of them does not become the current one.
     """
     run = uuid.uuid4().hex
-    rows.write.partitionBy(by).parquet(join_path(folder, "runs", run))
+    path, written = join_path(folder, "runs", run), Observation()
+    rows.observe(written, *[F.count_if(F.col(by) == name).alias(name) for name in columns]).write.partitionBy(by).parquet(path)
+    stored_rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    for name in columns:
+        found, expected = stored_rows.where(F.col(by) == name).count(), written.get.get(name) or 0
+        if found != expected:
+            raise RuntimeError(f"{name} has {found} rows where {expected} were written")
     described = json.dumps({"schema": rows.schema.jsonValue(), "by": by, "columns": columns})
     marker = rows.sparkSession.range(1).select(
         F.lit(run).alias("run"), F.lit(described).alias("described"), F.current_timestamp().alias("published_at")

@@ -12,7 +12,7 @@ Groups of copies can be large, so the pairs of a table bucket are never listed.
 with equal sets are merged first. A bucket offers each member its first member and the one
 before; of all offers, a document is compared with the one made most often. Links found merge
 documents into groups, and the buckets in which several groups still meet are searched again,
-in another order, until a round finds no further link. Documents that share a long passage but
+in another order, until a round finds hardly any further link. Documents that share a long passage but
 are no near copies still meet in many buckets then. There every member is compared with all
 members of other groups, in parts of bounded size, each against each, so that no pair that
 shares a bucket stays untested unless links already join it.
@@ -37,6 +37,8 @@ SHINGLE_WORDS = 4
 SIMILARITY = 0.8
 BANDS = 9
 ROWS = 3
+# Rounds end when one finds fewer links than this share of the texts; the rest is searched in full.
+FEW_LINKS = 0.005
 # In a bucket of so many, comparing with the first and the one before covers all pairs.
 SMALL_BUCKET = 3
 # Members compared with one copy of their bucket's first text; larger groups are split.
@@ -293,7 +295,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, length: int
     classes = saved(
         filled.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "set-classes"
     )
-    crowded = saved(_shared(table_entries(classes)), "shared-buckets")
+    crowded = saved(_mixed(table_entries(classes).withColumn("label", F.col("node"))), "shared-buckets")
     # Only texts that meet others are compared; every round reads just those.
     texts = docs.select("doc_id", "text").join(crowded.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
     texts = saved(texts, "compared-texts")
@@ -308,8 +310,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, length: int
         nodes = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node")))
         labels = saved(connected_components(nodes, links.toDF("src", "dst")), "labels")
         links = labels.where("node != component").toDF("a", "b")
-        labelled = crowded.drop("label").join(labels, "node", "left")
+        # Buckets whose members are all joined have nothing more to offer.
+        labelled = labelled.drop("label").join(labels, "node", "left")
         labelled = labelled.select("key", "node", F.coalesce("component", "node").alias("label"))
+        labelled = saved(_mixed(labelled), "shared-buckets")
+        if found.count() < FEW_LINKS * texts.count():
+            break
         # Members meet others in each table and round, and a further band, which differs between
         # tables, brings the most similar ones of a bucket together.
         shuffled = F.xxhash64(F.lit(searched), "key", "node")
@@ -331,14 +337,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, length: int
     return _with_components(sets, filled, classes, links)
 
 
-def _shared(entries: DataFrame) -> DataFrame:
-    """Entries ``(key, node, label)`` of buckets that hold more than one node."""
+def _mixed(entries: DataFrame) -> DataFrame:
+    """Entries ``(key, node, label)`` of buckets that hold more than one label."""
     bucket = Window.partitionBy("key")
     return (
-        entries.withColumn("label", F.min("node").over(bucket))
-        .withColumn("__high", F.max("node").over(bucket))
-        .where("label < __high")
-        .select("key", "node", F.col("node").alias("label"))
+        entries.withColumn("__low", F.min("label").over(bucket))
+        .withColumn("__high", F.max("label").over(bucket))
+        .where("__low < __high")
+        .select("key", "node", "label")
     )
 
 

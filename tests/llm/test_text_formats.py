@@ -9,13 +9,14 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from trialworks.llm.chat import format_conversations, read_back
-from trialworks.llm.fingerprints import compare_versions
+from trialworks.llm.fingerprints import K, compare_versions, with_anchors
 from trialworks.llm.mixing import mix
 from trialworks.llm.packing import pack
 from trialworks.llm.pretokens import read_vocabulary
 from trialworks.llm.token_counts import LongestMatchCounter
 
 DOCUMENTS = "doc_id long, text string, source string, rank int"
+VERSIONS = "doc_id long, text string, edited_text string, next_text string"
 
 
 def test_chat_text_reads_back(spark):
@@ -97,16 +98,28 @@ def test_sources_meet_their_targets(spark):
     assert mix(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_anchors_are_runs_with_the_smallest_hash_at_an_edge(spark):
+    draw = random.Random(8)
+    texts = [" ".join(f"w{draw.randrange(30)}" for _ in range(draw.randrange(40))) for _ in range(200)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    words = {w: h for w, h in df.select(F.explode(F.split("text", " ")).alias("w")).select("w", F.hash("w")).collect()}
+    for row in with_anchors(df, "text", "anchors").collect():
+        hashes = [words[w] for w in row.text.split()]
+        runs = [hashes[i : i + K] for i in range(len(hashes) - K + 1)]
+        expected = [i for i, run in enumerate(runs) if min(run) in (run[0], run[-1])]
+        assert [a.word for a in row.anchors] == (expected or [0]), row.text
+
+
 def test_fingerprints_follow_shared_text(spark):
     draw = random.Random(6)
     texts = [" ".join(f"w{draw.randrange(5000)}" for _ in range(400)) for _ in range(6)]
-    rows = [(i, t, t[: len(t) // 2] + texts[i - 1][: len(t) // 2], i - 1) for i, t in enumerate(texts)]
-    rows += [(10, texts[0], texts[0], 0), (11, None, "", 12), (12, "", None, 11), (13, "one", "two", None)]
-    schema = "doc_id long, text string, edited_text string, next_doc_id long"
-    found = {r.doc_id: r for r in compare_versions(spark.createDataFrame(rows, schema)).collect()}
+    rows = [(i, t, t[: len(t) // 2] + texts[i - 1][: len(t) // 2], texts[i - 1]) for i, t in enumerate(texts)]
+    rows += [(10, texts[0], texts[0], texts[0]), (11, None, "", " \n"), (12, "", None, None), (13, "one", "two", None)]
+    found = {r.doc_id: r for r in compare_versions(spark.createDataFrame(rows, VERSIONS)).collect()}
     assert found[10].fingerprint == found[0].fingerprint and found[10].near_edited == found[10].near_next == 1
     assert found[11].fingerprint == found[12].fingerprint and found[11].near_next == 1
-    assert found[13].near_edited == 0 and found[13].near_next is None
+    assert found[13].near_edited == found[13].near_next == 0
+    assert compare_versions(spark.createDataFrame([], VERSIONS)).count() == 0
     # Half of the words are shared with the edited text: a third of both texts' anchors together.
     assert all(0.1 < found[i].near_edited < 0.6 and found[i].near_next < 0.1 for i in range(1, 6))
 
@@ -116,8 +129,7 @@ def test_short_passages_shared_by_long_texts_are_found(spark):
     passage = [f"p{i}" for i in range(100)]
     one, other = ([f"w{draw.randrange(10**9)}" for _ in range(20_000)] for _ in range(2))
     one[5_000:5_100], other[12_000:12_100] = passage, passage
-    schema = "doc_id long, text string, edited_text string, next_doc_id long"
-    found = compare_versions(spark.createDataFrame([(1, " ".join(one), " ".join(other), None)], schema)).first()
+    found = compare_versions(spark.createDataFrame([(1, " ".join(one), " ".join(other), None)], VERSIONS)).first()
     assert found.near_edited > 0
     places = {a.hash: a.word for a in found.anchors}
     shifts = [a.word - places[a.hash] for a in found.edited_anchors if a.hash in places]

@@ -4,8 +4,8 @@ Every run of ``K`` words is looked at by itself: it is an anchor when the smalle
 its words lies at its first or last word. Which runs are anchors depends on nothing outside
 them, so an edit moves only the anchors that touch it, and text shared by two documents
 gives the same anchors wherever it stands. All anchors are kept with their places, so that
-shared passages of any length can be found and aligned. The fingerprint is a short digest of
-them: the ``SKETCH`` smallest hashes in order.
+shared passages of any length can be found and aligned. The fingerprint is the set of their
+hashes, and texts are compared by these sets.
 
 Built from DataFrame operations only.
 """
@@ -15,27 +15,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.llm.tables import saved
-
-K = 3
-SKETCH = 64
+K = 4
 
 
 def with_anchors(df: DataFrame, text: str, into: str) -> DataFrame:
     """Adds ``into``: the anchors of column ``text`` in order, as ``(word, hash)``.
 
-    ``word`` is the place of an anchor's first word, counted from 0.
+    ``word`` is the place of an anchor's first word, counted from 0. Of equal smallest hashes
+    any may lie at the edge.
 
     A null text counts as empty. A text without anchors (fewer than ``K`` words, or none that
     qualifies) has one: the hash of all its words, so equal texts always match and texts
     without words equal each other only.
     """
-    words = F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+")
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
     hashed = df.withColumn("__h", F.transform(words, lambda w: F.hash(w)))
 
     def anchor(first: Column, i: Column) -> Column:
-        middle, last = F.get("__h", i + 1), F.get("__h", i + 2)
-        return F.when((middle >= first) | (middle >= last), F.struct(i.alias("word"), F.hash(first, middle, last).alias("hash")))
+        run = [first, *(F.get("__h", i + j) for j in range(1, K))]
+        inner = F.least(*run[1:-1])
+        closed = run[-1].isNotNull() & ((first <= inner) | (run[-1] <= inner))
+        return F.when(closed, F.struct(i.alias("word"), F.hash(*run).alias("hash")))
 
     found = hashed.withColumn("__a", F.array_compact(F.transform("__h", anchor)))
     whole = F.array(F.struct(F.lit(0).alias("word"), F.hash("__h").alias("hash")))
@@ -47,34 +47,32 @@ def likeness(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def digest(hashes: Column) -> Column:
-    """The smallest distinct anchor hashes as one string of eight hex digits each."""
-    smallest = F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
-    return F.array_join(F.transform(smallest, lambda h: F.lpad(F.hex(h.bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
+def fingerprint(hashes: Column) -> Column:
+    """The distinct anchor hashes as one string of eight hex digits each, in order of the text."""
+    digits = F.transform(F.array_distinct(hashes), lambda h: F.lpad(F.hex(h.bitwiseAND(0xFFFFFFFF)), 8, "0"))
+    return F.array_join(digits, "")
 
 
 def compare_versions(versions: DataFrame) -> DataFrame:
     """Fingerprints of each document and of a later version, and how alike they are.
 
-    ``versions`` has ``(doc_id, text, edited_text, next_doc_id)`` with unique ids. Returns
-    ``(doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
-    near_next, anchors, edited_anchors)``; ``near_next`` compares with the document ``next_doc_id``, and is null when
-    there is none.
+    ``versions`` has ``(doc_id, text, edited_text, next_text)``; ids may repeat and other
+    columns are left out. Returns ``(doc_id, n_chars, edited_sha256, fingerprint,
+    edited_fingerprint, near_edited, near_next, anchors, edited_anchors)``: ``near_edited``
+    compares the text with the edited one and ``near_next`` with ``next_text``. Null texts count
+    as empty. Every row is worked on by itself, so nothing is shuffled.
     """
-    text = versions.withColumn("n_chars", F.length(F.coalesce("text", F.lit(""))).cast("long")).withColumn(
-        "edited_sha256", F.sha2(F.coalesce("edited_text", F.lit("")), 256)
-    )
-    marked = with_anchors(with_anchors(text, "text", "anchors"), "edited_text", "edited_anchors")
-    marked = saved(marked.drop("text", "edited_text"), "fingerprints")
-    following = marked.select(F.col("doc_id").alias("next_doc_id"), F.col("anchors.hash").alias("next_hashes"))
-    return marked.join(following, "next_doc_id", "left").select(
+    marked = versions
+    for text, into in (("text", "anchors"), ("edited_text", "edited_anchors"), ("next_text", "next_anchors")):
+        marked = with_anchors(marked, text, into)
+    return marked.select(
         "doc_id",
-        "n_chars",
-        "edited_sha256",
-        digest(F.col("anchors.hash")).alias("fingerprint"),
-        digest(F.col("edited_anchors.hash")).alias("edited_fingerprint"),
+        F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+        F.sha2(F.coalesce("edited_text", F.lit("")), 256).alias("edited_sha256"),
+        fingerprint(F.col("anchors.hash")).alias("fingerprint"),
+        fingerprint(F.col("edited_anchors.hash")).alias("edited_fingerprint"),
         likeness(F.col("anchors.hash"), F.col("edited_anchors.hash")).alias("near_edited"),
-        likeness(F.col("anchors.hash"), F.col("next_hashes")).alias("near_next"),
+        likeness(F.col("anchors.hash"), F.col("next_anchors.hash")).alias("near_next"),
         "anchors",
         "edited_anchors",
     )

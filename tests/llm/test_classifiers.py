@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from trialworks.llm.language_id import document_languages, identify_languages, learn_languages
+from trialworks.llm.language_id import document_languages, identify_languages, learn_languages, score_languages, word_grams
 from trialworks.llm.recurrent import WindowClassifier
 from trialworks.llm.resampling import BUCKETS, resample, resampled_documents, with_log_weight
 from trialworks.llm.toxicity import document_toxicity, score_toxicity
@@ -50,9 +50,18 @@ def test_languages_of_odd_rows(spark):
     docs = spark.createDataFrame(rows, DOCUMENTS).withColumn("held_out", F.col("lang").isNull())
     found = [(r.doc_id, r.lang_pred) for r in identify_languages(docs).orderBy("doc_id").collect()]
     assert found == [(1, "en"), (2, "fr"), (3, "und"), (4, "und"), (5, "und"), (6, "en"), (6, "en")]
+    models = learn_languages(docs.where("lang is not null"))
+    texts = [("²", 0), ("12 ½ _", 1), ("\u0301 1\u0301", 2), ("हिन्दी", 3)]
+    earlier = spark.createDataFrame(texts, "text string, score int").withColumn("lang_pred", F.lit("old"))
+    assert [r.lang_pred == "und" for r in score_languages(earlier, models).collect()] == [True, True, True, False]
     assert identify_languages(docs.limit(0)).count() == 0
 
 
+def test_letters_keep_their_marks():
+    grams, _ = word_grams(["हिन्दी".encode()])
+    assert [chr(int(g) & 0xFFFF) for g in grams] == [*"हिन्दी", " "]
+
+
 def test_rare_letters_stay_known_in_large_languages(spark):
     rows = [("en", "the cat sat on the mat " * 250_000), ("en", "a quiz"), ("fr", "le chat et le chien")]
     models = learn_languages(spark.createDataFrame(rows, "lang string, text string"))

@@ -12,7 +12,6 @@ arrays of such numbers with a log probability per language beside them.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +29,8 @@ from trialworks.sources.tables import read_table
 
 ORDER = 4
 UNKNOWN_LANGUAGE = "und"
-NOT_LETTERS = re.compile(r"[^\w\n]|[\d_]")
+# Everything but letters with their marks (vowel signs, accents). Marks without a letter go too.
+NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}\n]+\p{M}*|^\p{M}+", regex.MULTILINE)
 # Three and four characters seen less often than the root of this share of a language's letters
 # get no probability of their own; how many have one grows with the input.
 LEAST_SHARE = 5e-7
@@ -192,7 +193,8 @@ def learn_languages(docs: DataFrame) -> LanguageModels | None:
 def score_languages(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
     """``(*other columns, lang_pred, score, nats_per_letter)`` from the ``text`` of each row."""
     shared = docs.sparkSession.sparkContext.broadcast(models)
-    kept = [c for c in docs.columns if c != "text"]
+    results = {"lang_pred": "string", "score": "double", "nats_per_letter": "double"}
+    kept = [c for c in docs.columns if c != "text" and c not in results]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = shared.value
@@ -232,13 +234,11 @@ def score_languages(docs: DataFrame, models: LanguageModels | None) -> DataFrame
                     pa.array(np.where(letters > 0, chance, 0.0)),
                     pa.array(nats, from_pandas=True),
                 ],
-                [*kept, "lang_pred", "score", "nats_per_letter"],
+                [*kept, *results],
             )
 
     schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in kept]
-    return docs.select(*kept, "text").mapInArrow(
-        score, ", ".join([*schema, "lang_pred string", "score double", "nats_per_letter double"])
-    )
+    return docs.select(*kept, "text").mapInArrow(score, ", ".join([*schema, *map(" ".join, results.items())]))
 
 
 def identify_languages(docs: DataFrame, held_out: str = "held_out") -> DataFrame:

@@ -179,7 +179,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """Adds ``toxicity`` (0 to 1) to ``docs``, from the whole ``text`` of each row alone.
 
     Null and empty texts get the score of a text without telling words; without a model all get 0.
+    A column ``toxicity`` that is there already is replaced.
     """
+    docs = docs.drop("toxicity")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

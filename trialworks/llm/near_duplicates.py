@@ -227,6 +227,27 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
+def _overlapping_joined(entries: DataFrame) -> DataFrame:
+    """``(key, node, label)`` with buckets that share members made one where that saves pairs.
+
+    Texts with a common passage meet in many tables, and would be compared in each. A chain of
+    buckets that overlap becomes one bucket if its members make fewer pairs than the buckets do.
+    """
+    first = F.min("node").over(Window.partitionBy("key"))
+    edges = saved(entries.select(first.alias("src"), F.col("node").alias("dst")).distinct(), "bucket-members")
+    chains = saved(connected_components(edges.select(F.col("dst").alias("node")), edges), "bucket-chains")
+    apart = entries.groupBy("key").agg(F.min("node").alias("node"), F.pow(F.count("*"), F.lit(2)).alias("pairs"))
+    apart = apart.join(chains, "node").groupBy("component").agg(F.sum("pairs").alias("apart"))
+    together = chains.groupBy("component").agg(F.pow(F.count("*"), F.lit(2)).alias("together"))
+    joined = apart.join(together, "component").where("together < apart").select("component", F.xxhash64("component").alias("joined"))
+    return (
+        entries.join(chains, "node")
+        .join(joined, "component", "left")
+        .select(F.coalesce("joined", "key").alias("key"), "node", "label")
+        .distinct()
+    )
+
+
 def remaining_links(
     texts: DataFrame, entries: DataFrame, similarity: float = SIMILARITY, length: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -239,12 +260,12 @@ def remaining_links(
     mixed = entries.groupBy("key").agg(
         F.count_distinct("node").alias("n"), F.min("label").alias("least"), F.max("label").alias("most")
     )
+    crowded = entries.join(mixed.where((F.col("n") > SMALL_BUCKET) & (F.col("least") < F.col("most"))).select("key"), "key", "left_semi")
+    crowded = _overlapping_joined(saved(crowded.distinct(), "crowded-buckets"))
     sizes = texts.groupBy(F.col("doc_id").alias("node")).agg(F.sum(F.length("text") + TEXT_CHARS).alias("chars"))
     in_order = Window.partitionBy("key").orderBy("label", "node")
     placed = saved(
-        entries.join(mixed.where((F.col("n") > SMALL_BUCKET) & (F.col("least") < F.col("most"))).select("key"), "key", "left_semi")
-        .distinct()
-        .join(sizes, "node")
+        crowded.join(sizes, "node")
         .select("key", "node", "label", F.floor(F.sum("chars").over(in_order) / PART_CHARS).alias("part")),
         "bucket-parts",
     )

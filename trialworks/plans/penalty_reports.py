@@ -110,7 +110,7 @@ def penalty_amount_parse_errors(spark: SparkSession, tables_dir: str) -> DataFra
 
 # --- DuckDB SQL over the raw tables, stating what each report returns ---------------------
 
-_P = "WITH " + PENALTY_CTES + """,
+PENALTIES_WITH_MONEY = "WITH " + PENALTY_CTES + """,
 money AS (
   SELECT *,
     CASE WHEN regexp_full_match(penalty_amount_adjusted_for_eliminating_multiple_counting,
@@ -121,28 +121,28 @@ money AS (
 )
 """
 
-PENALTY_TOTALS_BY_PARENT_SQL = _P + """
+PENALTY_TOTALS_BY_PARENT_SQL = PENALTIES_WITH_MONEY + """
 SELECT parent_company, count(*) AS num_penalties, sum(adjusted) AS total_adjusted,
        count_if(adjusted IS NULL) AS n_unparsed
 FROM money GROUP BY parent_company"""
 
-PENALTIES_PER_YEAR_SQL = _P + """
+PENALTIES_PER_YEAR_SQL = PENALTIES_WITH_MONEY + """
 SELECT penalty_year, count(*) AS num_penalties, sum(adjusted) AS total_adjusted
 FROM money GROUP BY penalty_year ORDER BY penalty_year"""
 
-PENALTY_OFFENSE_GROUPS_SQL = _P + """
+PENALTY_OFFENSE_GROUPS_SQL = PENALTIES_WITH_MONEY + """
 SELECT offense_group, primary_offense, count(*) AS num_penalties, sum(adjusted) AS total_adjusted,
        count(DISTINCT parent_company) AS num_parents
 FROM money GROUP BY offense_group, primary_offense"""
 
-PENALTY_ROLLUP_PARENT_YEAR_SQL = _P + """
+PENALTY_ROLLUP_PARENT_YEAR_SQL = PENALTIES_WITH_MONEY + """
 SELECT CASE grouping(parent_company, penalty_year) WHEN 0 THEN 'parent_year' WHEN 1 THEN 'parent'
             ELSE 'total' END AS level,
        parent_company, penalty_year, count(*) AS num_penalties, sum(adjusted) AS total_adjusted
 FROM money GROUP BY ROLLUP (parent_company, penalty_year)"""
 
 PHARMA_SPONSOR_PENALTY_EXPOSURE_SQL = (
-    "WITH " + TRIAL_CTES + ",\n" + _P[len("WITH "):] + """
+    "WITH " + TRIAL_CTES + ",\n" + PENALTIES_WITH_MONEY[len("WITH "):] + """
 SELECT t.sponsor, t.num_trials, p.num_penalties, p.total_adjusted
 FROM (SELECT sponsor, count(*) AS num_trials FROM clean_trials WHERE sponsor IS NOT NULL GROUP BY sponsor) t
 JOIN (SELECT parent_company, count(*) AS num_penalties, sum(adjusted) AS total_adjusted
@@ -192,7 +192,7 @@ def sponsor_penalty_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SPONSOR_PENALTY_TIMELINE_SQL = (
-    "WITH " + TRIAL_CTES + ",\n" + _P[len("WITH "):] + """,
+    "WITH " + TRIAL_CTES + ",\n" + PENALTIES_WITH_MONEY[len("WITH "):] + """,
 starts AS (
   SELECT sponsor AS name, substr(start, 1, 4) AS year, count(*) AS trials_started
   FROM clean_trials WHERE sponsor IS NOT NULL
@@ -234,7 +234,7 @@ def penalty_repeat_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeat_offenders_of(clean_penalties(spark, tables_dir))
 
 
-PENALTY_REPEAT_OFFENDERS_SQL = _P + """
+PENALTY_REPEAT_OFFENDERS_SQL = PENALTIES_WITH_MONEY + """
 SELECT parent_company, count(DISTINCT year) AS num_years, min(year) AS first_year, max(year) AS last_year,
        count(*) AS num_penalties, sum(adjusted) AS total_adjusted
 FROM (SELECT *, CASE WHEN regexp_full_match(penalty_year, '[0-9]{4}') THEN penalty_year END AS year FROM money)

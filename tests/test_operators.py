@@ -138,6 +138,20 @@ def test_connected_components_match_union_find(spark):
     assert got == expected
 
 
+def test_connected_components_of_a_chain_take_few_jobs(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "src long, dst long")
+    context = spark.sparkContext
+    context.setJobGroup("chain-components", "components of a chain")
+    try:
+        found = connected_components(spark.range(41).toDF("node"), edges)
+        # Every job leaves its plan and tasks in the driver's memory.
+        assert len(context.statusTracker().getJobIdsForGroup("chain-components")) <= 25
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context.setLocalProperty("spark.job.description", None)
+    assert {r.component for r in found.collect()} == {0}
+
+
 def test_profiles_list_every_class(spark):
     df = spark.createDataFrame([("2020-01", None), ("2020-01-01", "x"), (None, "2020-1-01"), ("2020", "")], "s string, c string")
     shapes = {(r.column_name, r.shape): r.n for r in date_shape_profile(df, ["s", "c"]).collect()}

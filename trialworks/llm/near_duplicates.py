@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from trialworks.llm.tables import saved
 from trialworks.llm.words import WordTable, text_groups
-from trialworks.operators.graph import connected_components
+from trialworks.operators.graph import connected_components, linked_components
 from trialworks.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -235,7 +235,7 @@ def _overlapping_joined(entries: DataFrame) -> DataFrame:
     """
     first = F.min("node").over(Window.partitionBy("key"))
     edges = saved(entries.select(first.alias("src"), F.col("node").alias("dst")).distinct(), "bucket-members")
-    chains = saved(connected_components(edges.select(F.col("dst").alias("node")), edges), "bucket-chains")
+    chains = connected_components(edges.select(F.col("dst").alias("node")), edges)
     apart = entries.groupBy("key").agg(F.min("node").alias("node"), F.pow(F.count("*"), F.lit(2)).alias("pairs"))
     apart = apart.join(chains, "node").groupBy("component").agg(F.sum("pairs").alias("apart"))
     together = chains.groupBy("component").agg(F.pow(F.count("*"), F.lit(2)).alias("together"))
@@ -328,9 +328,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, length: int
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
-        nodes = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node")))
-        labels = saved(connected_components(nodes, links.toDF("src", "dst")), "labels")
-        links = labels.where("node != component").toDF("a", "b")
+        labels = linked_components(links.toDF("src", "dst"))
+        links = labels.toDF("a", "b")
         # Buckets whose members are all joined have nothing more to offer.
         labelled = labelled.drop("label").join(labels, "node", "left")
         labelled = labelled.select("key", "node", F.coalesce("component", "node").alias("label"))
@@ -372,9 +371,7 @@ def _mixed(entries: DataFrame) -> DataFrame:
 def _with_components(sets: DataFrame, filled: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
     copies = filled.join(classes.select("set_id", "node"), "set_id").where("doc_id != node")
     edges = copies.select(F.col("node").alias("src"), F.col("doc_id").alias("dst")).distinct()
-    edges = edges.unionByName(links.toDF("src", "dst"))
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
-    labels = connected_components(nodes, edges)
+    labels = linked_components(edges.unionByName(links.toDF("src", "dst")))
     return (
         sets.select("doc_id", "n_shingles")
         .join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -1,22 +1,26 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation with pointer jumping: every node starts with its own id as label.
-In each round a node takes the smallest label among itself and its neighbours (one join
-of the edges with the labels and a grouped minimum, partial-aggregated so a hub node is
-reduced in every task), then jumps to the label of its label. A label is always a node
-of the same component no larger than the node itself, so jumping is safe, and it halves
-the remaining distance along a chain: long chains need about log2(length) rounds rather
-than one round per hop. Iteration stops when no label changes; the final label is the
-smallest node of the component. Every round is cut from the lineage with a reliable
-checkpoint in the session's checkpoint folder, so a lost executor repeats one round.
+Every task first joins the edges it reads into stars: each node is tied to the smallest node
+that these edges reach from it. A node has at most one tie per task then, however many edges
+it had, so hub nodes are no hot keys. Ties of a node from several tasks are brought together
+at the smallest one, and every node moves on to what its own tie is tied to, which halves the
+way along a chain. The rounds end when each node is tied to one that has no tie itself: the
+smallest of its component. Small graphs are done after few short jobs. The ties of each round
+are stored in the session's checkpoint folder, so a lost executor repeats one round.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialworks.session import checkpoint_root
+from trialworks.session import scratch_path
+
+# Nodes whose ties a task holds at a time.
+NODES_HELD = 500_000
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -25,40 +29,73 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (any direction).
     Edges whose ends are not both nodes are ignored.
     """
-    checkpoint_root(nodes.sparkSession)
     node_ids = nodes.select("node").distinct()
-    both = (
+    valid = (
         edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
+        .join(node_ids.withColumnRenamed("node", "src"), "src", "left_semi")
+        .join(node_ids.withColumnRenamed("node", "dst"), "dst", "left_semi")
     )
-    valid = both.join(node_ids.withColumnRenamed("node", "src"), "src", "left_semi").join(
-        node_ids.withColumnRenamed("node", "dst"), "dst", "left_semi"
-    ).checkpoint()
-    labels = node_ids.select("node", F.col("node").alias("component")).checkpoint()
+    labels = node_ids.join(linked_components(valid), "node", "left")
+    return _stored(labels.select("node", F.coalesce("component", "node").alias("component")))
+
+
+def linked_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for the nodes of ``edges`` that are not the smallest of their component."""
+    links = edges.select("src", "dst")
     while True:
-        # One offer per node, reduced in every task first: a hub meets the join as a single row.
-        offered = (
-            valid.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("component").alias("__offer"))
+        ties = _stored(
+            _stars(links.where("src != dst")).groupBy("node").agg(F.collect_set("component").alias("met"))
+            .select("node", F.array_min("met").alias("component"), "met")
         )
-        hooked = labels.join(offered, "node", "left").select(
-            "node", F.col("component").alias("__old"), F.least("component", "__offer").alias("component")
-        )
-        parents = hooked.select(F.col("node").alias("__p"), F.col("component").alias("__pc"))
-        jumped = (
-            hooked.join(parents, hooked["component"] == parents["__p"], "left")
-            .select(
+        above = ties.select(F.col("node").alias("component"), F.col("component").alias("higher"))
+        moved = _stored(
+            ties.join(above, "component", "left").select(
                 "node",
-                "__old",
-                F.least(F.col("component"), F.coalesce(F.col("__pc"), F.col("component"))).alias("component"),
+                F.coalesce("higher", "component").alias("component"),
+                F.array_remove("met", F.col("component")).alias("others"),
+                F.col("higher").isNotNull().alias("moved"),
             )
-            .checkpoint()
         )
-        # The old label rides along, so spotting a change is a filter on the checkpoint.
-        changed = jumped.where(F.col("component") != F.col("__old")).limit(1).count()
-        labels = jumped.select("node", "component")
-        if changed == 0:
-            return labels
+        if moved.where("moved or size(others) > 0").isEmpty():
+            return moved.select("node", "component")
+        ends = F.explode(F.concat(F.array("node"), "others"))
+        links = moved.select(ends.alias("src"), F.col("component").alias("dst"))
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    """``(node, component)``: each node with the smallest one that edges of the same task reach."""
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict = {}
+
+        def top(node):
+            while (higher := above.get(node, node)) != node:
+                above[node] = above.get(higher, higher)
+                node = higher
+            return node
+
+        def ties(kind: pa.DataType) -> pa.RecordBatch:
+            found = [pa.array(list(above), kind), pa.array([top(node) for node in list(above)], kind)]
+            above.clear()
+            return pa.RecordBatch.from_arrays(found, ["node", "component"])
+
+        kind = None
+        for batch in batches:
+            kind = batch.column("src").type
+            for a, b in zip(batch.column("src").to_pylist(), batch.column("dst").to_pylist()):
+                a, b = top(a), top(b)
+                if a != b:
+                    above[max(a, b)] = min(a, b)
+            if len(above) > NODES_HELD:
+                yield ties(kind)
+        if above:
+            yield ties(kind)
+
+    kind = edges.schema["src"].dataType.simpleString()
+    return edges.mapInArrow(tie, f"node {kind}, component {kind}")
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    path = scratch_path(df.sparkSession, "components")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
